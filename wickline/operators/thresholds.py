@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def volume_threshold_exact(
         F.percentile_approx("volume", [lo_q, hi_q], accuracy).alias("_br"),
     ).select(
         *by,
-        F.ceil(F.col("_n") * F.lit(quantile)).cast("bigint").alias("_k"),
+        F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(quantile)))).cast("bigint").alias("_k"),
         F.col("_br")[0].alias("_lo"),
         F.col("_br")[1].alias("_hi"),
     )

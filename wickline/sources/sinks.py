@@ -37,11 +37,13 @@ def _writer(df: DataFrame, batch_id):
 
 
 def write_payload_archive(df: DataFrame, path: str, batch_id=None) -> None:
-    """Store raw payloads as JSON lines ``{fetched_at, payload}`` per symbol.
+    """Store raw payloads as JSON lines ``{fetched_at, payload, ...}`` per symbol.
 
     The payload text is stored exactly as received, before any validation.
+    Columns besides ``symbol``, ``fetched_at`` and ``payload`` (such as a
+    response id) are stored beside each payload.
     """
-    out = df.select("fetched_at", "payload", "symbol")
+    out = df.select(*[c for c in df.columns if c != "symbol"], "symbol")
     _writer(out, batch_id).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
 
 

@@ -143,8 +143,28 @@ def history_context(candles: DataFrame, rows: int = VOLUME_WINDOW - 1) -> DataFr
     return tails.withColumn("file_path", F.lit(None).cast("string")).select(*CONTEXT_COLUMNS)
 
 
+def batch_summary(rows: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row (feed rows read, alerts raised) for a non-empty batch; none when empty.
+
+    Both counts come from one aggregation over the cached batch and its
+    alerts, so an empty batch writes nothing and costs no extra job.
+    """
+    marks = rows.select(F.lit(1).alias("_in"), F.lit(0).alias("_pump")).unionByName(
+        alerts.select(F.lit(0).alias("_in"), F.lit(1).alias("_pump"))
+    )
+    totals = marks.agg(
+        F.sum("_in").cast("bigint").alias("input_rows"),
+        F.sum("_pump").cast("bigint").alias("pumps"),
+    )
+    return totals.where(F.col("input_rows") > 0)
+
+
 class PumpAlertBatches:
-    """The ``foreachBatch`` handler of the alert stream."""
+    """The ``foreachBatch`` handler of the alert stream.
+
+    Each batch runs two jobs: writing its alerts and writing its summary
+    row. An empty batch writes neither.
+    """
 
     def __init__(self, spark: SparkSession, thresholds_path: str, layout: AlertLayout, carry: bool = False):
         stored = spark.read.parquet(thresholds_path)
@@ -161,31 +181,28 @@ class PumpAlertBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [rows]
         try:
-            input_rows = rows.count()
-            if input_rows == 0:
-                return
             candles = feed_candle_rows(rows).select(*CONTEXT_COLUMNS)
             context = self._context(spark, batch_id) if self.carry else None
+            both = None
             if context is not None:
                 both = context.withColumn("_context", F.lit(True)).unionByName(
                     candles.withColumn("_context", F.lit(False))
                 ).persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(both)
                 scored = score_candles(both, self.thresholds).where(~F.col("_context"))
             else:
-                both = None
                 scored = score_candles(candles, self.thresholds)
             alerts = filter_pumps(scored).select(*ALERT_COLUMNS[1:]).persist(StorageLevel.MEMORY_AND_DISK)
-            pumps = alerts.count()
+            cached.append(alerts)
             self._write(alerts, self.layout.alerts, batch_id)
-            summary = spark.createDataFrame([(input_rows, pumps)], "input_rows bigint, pumps bigint")
-            self._write(summary, self.layout.summary, batch_id)
+            self._write(batch_summary(rows, alerts), self.layout.summary, batch_id)
             if both is not None:
                 self._write_context(both, batch_id)
-                both.unpersist()
-            alerts.unpersist()
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
 
     @staticmethod
     def _write(df: DataFrame, path: str, batch_id: int) -> None:
