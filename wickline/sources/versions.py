@@ -39,3 +39,11 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
             if below is None or number < below:
                 found.append(number)
     return max(found) if found else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(conf).exists(target))

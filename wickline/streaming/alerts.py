@@ -11,8 +11,8 @@ because row-counted windows do not run on a streaming DataFrame:
    fitted once and broadcast only when their row count is proven small;
 3. flags and severity; each pump becomes an alert.
 
-Alerts and a per-batch summary are written under ``batch_id`` partitions
-with dynamic overwrite, so a replayed batch replaces its earlier output. The
+Alerts and a per-batch summary are written to ``batch_id=N`` folders
+with overwrite, so a replayed batch replaces its earlier output. The
 checkpoint records which files each batch read. A restart resumes with the
 files not yet committed, and none is read twice.
 """
@@ -41,8 +41,8 @@ from ..operators.sequence import day_bucket, tail_rows
 from ..operators.thresholds import fit_thresholds
 from ..plans.feed_jobs import MAX_BROADCAST_SYMBOLS, feed_candle_rows
 from ..schema import CANDLE_COLUMNS, CANDLE_FIELDS, FILE_SCHEMA
-from ..sources.files import relative_path
-from ..sources.versions import latest_version, version_path
+from ..sources.files import relative_path, scan_feed
+from ..sources.versions import latest_version, path_exists, version_path
 
 # Files read per micro-batch and the trigger interval of the feed stream.
 MAX_FILES_PER_TRIGGER = 5
@@ -143,27 +143,34 @@ def history_context(candles: DataFrame, rows: int = VOLUME_WINDOW - 1) -> DataFr
     return tails.withColumn("file_path", F.lit(None).cast("string")).select(*CONTEXT_COLUMNS)
 
 
-def batch_summary(rows: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row (feed rows read, alerts raised) for a non-empty batch; none when empty.
+def batch_totals(rows: DataFrame, thresholds: DataFrame) -> tuple[int, int]:
+    """Feed rows in a batch and how many of them are pumps, in one aggregation.
 
-    Both counts come from one aggregation over the cached batch and its
-    alerts, so an empty batch writes nothing and costs no extra job.
+    Pump flags need no window, so they are computed row by row against the
+    broadcast thresholds. Rows without a symbol, start time or thresholds
+    count as input but are never pumps.
     """
-    marks = rows.select(F.lit(1).alias("_in"), F.lit(0).alias("_pump")).unionByName(
-        alerts.select(F.lit(0).alias("_in"), F.lit(1).alias("_pump"))
+    candles = scan_feed(rows, keep=())
+    flagged = flag_candles(core_metrics(candles).join(thresholds, "symbol", "left"))
+    pump = F.coalesce(
+        F.col("pump_flag") & F.col("symbol").isNotNull() & F.col("open_time").isNotNull(), F.lit(False)
     )
-    totals = marks.agg(
-        F.sum("_in").cast("bigint").alias("input_rows"),
-        F.sum("_pump").cast("bigint").alias("pumps"),
-    )
-    return totals.where(F.col("input_rows") > 0)
+    totals = flagged.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(pump).alias("pumps")).first()
+    return int(totals["input_rows"]), int(totals["pumps"])
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows to ``<path>/batch_id=<batch_id>``, replacing an earlier attempt."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 class PumpAlertBatches:
     """The ``foreachBatch`` handler of the alert stream.
 
-    Each batch runs two jobs: writing its alerts and writing its summary
-    row. An empty batch writes neither.
+    A batch is cached, then one aggregation counts its rows and pumps. Only a
+    batch holding a pump runs the windows that severity needs and writes
+    alerts. Every non-empty batch writes its summary row, and with
+    ``carry=True`` the next window context. An empty batch writes nothing.
     """
 
     def __init__(self, spark: SparkSession, thresholds_path: str, layout: AlertLayout, carry: bool = False):
@@ -181,45 +188,36 @@ class PumpAlertBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [rows]
         try:
+            input_rows, pumps = batch_totals(rows, self.thresholds)
+            if input_rows == 0:
+                return
             candles = feed_candle_rows(rows).select(*CONTEXT_COLUMNS)
             context = self._context(spark, batch_id) if self.carry else None
-            both = None
+            series = candles
             if context is not None:
-                both = context.withColumn("_context", F.lit(True)).unionByName(
+                series = context.withColumn("_context", F.lit(True)).unionByName(
                     candles.withColumn("_context", F.lit(False))
-                ).persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(both)
-                scored = score_candles(both, self.thresholds).where(~F.col("_context"))
-            else:
-                scored = score_candles(candles, self.thresholds)
-            alerts = filter_pumps(scored).select(*ALERT_COLUMNS[1:]).persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(alerts)
-            self._write(alerts, self.layout.alerts, batch_id)
-            self._write(batch_summary(rows, alerts), self.layout.summary, batch_id)
-            if both is not None:
-                self._write_context(both, batch_id)
+                )
+            if pumps > 0:
+                scored = score_candles(series, self.thresholds)
+                if context is not None:
+                    scored = scored.where(~F.col("_context"))
+                alerts = filter_pumps(scored).select(*ALERT_COLUMNS[1:])
+                write_batch(alerts, self.layout.alerts, batch_id)
+            summary = spark.createDataFrame([(input_rows, pumps)], "input_rows bigint, pumps bigint")
+            write_batch(summary, self.layout.summary, batch_id)
+            if self.carry:
+                self._write_context(series, batch_id)
         finally:
-            for df in cached:
-                df.unpersist()
-
-    @staticmethod
-    def _write(df: DataFrame, path: str, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+            rows.unpersist()
 
-    def _write_context(self, both: DataFrame, batch_id: int) -> None:
+    def _write_context(self, series: DataFrame, batch_id: int) -> None:
         keep = VOLUME_WINDOW - 1
         latest = Window.partitionBy("symbol").orderBy(
             F.col("open_time").desc(), F.col("file_path").desc_nulls_last()
         )
-        tails = both.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= keep)
+        tails = series.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= keep)
         tails.select(*CONTEXT_COLUMNS).write.mode("overwrite").parquet(
             version_path(self.layout.context, batch_id + 1)
         )
@@ -264,9 +262,16 @@ def stop_after_batches(query: StreamingQuery, batches: int, poll_seconds: float
     query.stop()
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All ``batch_id=N`` folders under ``path``; empty when no batch wrote any."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_alerts(spark: SparkSession, layout: AlertLayout) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(layout.alerts).select(*ALERT_COLUMNS)
+    return read_batches(spark, layout.alerts, ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
 def read_summary(spark: SparkSession, layout: AlertLayout) -> DataFrame:
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(layout.summary).select("batch_id", "input_rows", "pumps")
+    return read_batches(spark, layout.summary, SUMMARY_SCHEMA).select("batch_id", "input_rows", "pumps")
