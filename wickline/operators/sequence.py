@@ -14,7 +14,9 @@ Positions come from two cheap steps. Rows are first numbered inside coarse
 ordered buckets such as days. Bucket offsets are then a running sum over the
 small table of per-bucket counts, which has one row per symbol and bucket.
 The data are shuffled once by ``(key, bucket)`` and once by ``(key, block)``.
-Both shuffles are spread over many tasks even for a single hot symbol.
+Both shuffles are spread over many tasks even for a single hot symbol. The
+counts read only the key and time columns, so callers should pass a stored
+table (see ``wickline.plans.workspace.stage``) rather than an expensive plan.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ def number_rows(df: DataFrame, key: Sequence[str], order: Sequence, bucket: Colu
     key = _as_list(key)
     bucketed = df.withColumn(_BUCKET, bucket)
     local = Window.partitionBy(*key, _BUCKET).orderBy(*order)
+    # Per-bucket counts read only the key and bucket columns and aggregate
+    # partially before their shuffle; the running sum then sees a small table.
     counted = bucketed.groupBy(*key, _BUCKET).agg(F.count(F.lit(1)).alias(_N))
     running = (
         Window.partitionBy(*key)

@@ -36,7 +36,7 @@ from ..operators.metrics import core_metrics, enrich, lag_metrics as lags, rolli
 from ..operators.thresholds import fit_thresholds, volume_threshold_exact as exact_volume_threshold
 from ..schema import CANDLE_FIELDS
 from ..sources.files import read_table, scan_candles
-from .workspace import fresh_dir, use_utc
+from .workspace import fresh_dir, stage, use_utc
 
 HISTORY_TABLE = "kline_archive"
 
@@ -48,15 +48,19 @@ def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History candles: distinct candles with a symbol and start time."""
-    return distinct_candles(scan_candles(history_rows(spark, tables_dir)))
+    """History candles: distinct candles with a symbol and start time.
+
+    They are staged as a table once per job, so windows, their row
+    numbering and the thresholds all read the written candles instead of
+    each repeating the scan and the dedup shuffle.
+    """
+    return stage(distinct_candles(scan_candles(history_rows(spark, tables_dir))), "history_candles")
 
 
 def flagged_history(candles: DataFrame) -> DataFrame:
     """Enriched candles with thresholds fitted on the same candles, and pump flags.
 
-    Thresholds and windows read the same distinct candles, so the dedup
-    shuffle runs once and is reused by both branches. The thresholds join
+    Thresholds and windows read the same staged candles. The thresholds join
     is left to adaptive execution, which broadcasts the small per-symbol
     table when its measured size allows and falls back to a shuffle join.
     """
@@ -221,7 +225,8 @@ def pump_report(raw: DataFrame, n: int = TOP_N) -> DataFrame:
     Load, convert times, add metrics, fit thresholds on the same candles,
     flag, and rank across all symbols.
     """
-    report = rank_pumps(filter_pumps(flagged_history(distinct_candles(scan_candles(raw)))), n)
+    candles = stage(distinct_candles(scan_candles(raw)), "history_candles")
+    report = rank_pumps(filter_pumps(flagged_history(candles)), n)
     return report.select(
         "symbol", "open_time", "close", "returns", "taker_ratio", "volume",
         "severity_score", "rolling_avg_volume",

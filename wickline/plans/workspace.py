@@ -40,3 +40,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Candle times are UTC: dates, months and stamps are computed in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def stage(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder and return the table read back.
+
+    Used where several branches of a plan read the same expensive result
+    (such as distinct candles): they then scan the written columns they
+    need instead of each recomputing the result and its shuffle. The
+    written table also cuts the lineage that a retry after a lost executor
+    would otherwise recompute.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
