@@ -75,3 +75,33 @@ def test_exact_percentile_matches_brute_force(spark):
             k = math.ceil(len(values) * 95 / 100)
             assert got[sym] == values[k - 1], (sym, accuracy)
         assert got["F"] is None
+
+
+def _pump_then_dump(symbol="DDD"):
+    from candles import raw_row
+
+    name = symbol + "-1m-2025-01.csv"
+    rows = [raw_row(name, m, 100, 101, 99, 100 + (m % 3 - 1) * 0.1, 10, 1000, 5) for m in range(40)]
+    rows.append(raw_row(name, 40, 100, 110, 100, 110, 300, 33000, 280))  # pump
+    rows += [raw_row(name, 41 + m, 110, 111, 109, 110, 10, 1100, 5) for m in range(10)]
+    rows.append(raw_row(name, 51, 110, 110, 90, 90, 400, 36000, 20))  # dump, 11 candles after the pump
+    rows += [raw_row(name, 52 + m, 90, 91, 89, 90, 10, 900, 5) for m in range(70)]
+    rows.append(raw_row(name, 122, 90, 90, 70, 70, 500, 35000, 25))  # dump, long after the pump
+    return rows
+
+
+def test_dumps_are_found_and_marked_after_pumps(spark):
+    from wickline.operators.detection import detect_dumps
+
+    dumps = detect_dumps(_candles(spark, _pump_then_dump())).orderBy("open_time").collect()
+    assert [d["after_pump"] for d in dumps] == [True, False]
+    assert all(d["returns"] < 0 and d["dump_severity"] > 0 for d in dumps)
+
+
+def test_dump_windows_split_into_blocks_are_exact(spark):
+    from wickline.operators.detection import detect_dumps
+
+    candles = _candles(spark, _pump_then_dump("DDD") + _pump_then_dump("EEE"))
+    whole = sorted(tuple(r) for r in detect_dumps(candles, block_rows=None).collect())
+    blocked = sorted(tuple(r) for r in detect_dumps(candles, block_rows=60).collect())
+    assert whole == blocked and len(whole) == 4

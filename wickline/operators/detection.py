@@ -25,8 +25,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .metrics import SERIES_ORDER, VOLUME_WINDOW, core_metrics, rolling_metrics
 from .sequence import DEFAULT_BLOCK_ROWS, day_bucket, over_series
-from .thresholds import PERCENTILE_ACCURACY, STDDEV_MULTIPLIER, VOLUME_QUANTILE
+from .thresholds import PERCENTILE_ACCURACY, STDDEV_MULTIPLIER, VOLUME_QUANTILE, fit_thresholds
 
 # Buyers' share of volume above which buying counts as aggressive.
 TAKER_AGGRESSION = 0.7
@@ -110,27 +111,28 @@ def pump_counts_daily(flagged: DataFrame) -> DataFrame:
 
 
 def monthly_backtest(
-    enriched: DataFrame,
+    candles: DataFrame,
     taker_aggression: float = TAKER_AGGRESSION,
     multiplier: float = STDDEV_MULTIPLIER,
     quantile: float = VOLUME_QUANTILE,
     accuracy: int = PERCENTILE_ACCURACY,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Out-of-sample pumps: thresholds fitted on month M-1 flag the candles of month M.
 
-    ``enriched`` holds the metrics computed over each symbol's whole series,
-    so windows cross month borders. Months whose previous month has no
-    candles of the symbol are not scored.
+    Windows run over each symbol's whole series, across month borders.
+    Thresholds are fitted per symbol and UTC month on per-candle metrics
+    only, so the fit never waits on the windows. Months whose previous
+    month has no candles of the symbol are not scored.
     """
-    from .thresholds import fit_thresholds
-
     month = F.to_date(F.date_trunc("month", F.col("open_time")))
-    with_month = enriched.withColumn("month_start", month)
+    core = core_metrics(candles).withColumn("month_start", month)
     fitted = fit_thresholds(
-        with_month, by=("symbol", "month_start"), multiplier=multiplier,
+        core, by=("symbol", "month_start"), multiplier=multiplier,
         quantile=quantile, accuracy=accuracy,
     ).withColumn("month_start", F.add_months("month_start", 1))
-    flagged = flag_candles(with_month.join(fitted, ["symbol", "month_start"]), taker_aggression)
+    windowed = rolling_metrics(core, block_rows=block_rows)
+    flagged = flag_candles(windowed.join(fitted, ["symbol", "month_start"]), taker_aggression)
     return with_severity(filter_pumps(flagged)).select(
         "month_start", "symbol", "open_time", "close", "returns", "taker_ratio",
         "volume", "rolling_avg_volume", "severity_score",
@@ -138,7 +140,7 @@ def monthly_backtest(
 
 
 def detect_dumps(
-    enriched: DataFrame,
+    candles: DataFrame,
     lookback: int = DUMP_LOOKBACK,
     taker_aggression: float = TAKER_AGGRESSION,
     multiplier: float = STDDEV_MULTIPLIER,
@@ -148,31 +150,36 @@ def detect_dumps(
 ) -> DataFrame:
     """Dumps of each symbol, with their severity and whether a pump preceded them.
 
-    Thresholds are fitted per symbol on the same candles. ``dump_severity``
-    is ``-returns * (1 - taker_ratio) * volume / rolling_avg_volume``.
+    Thresholds are fitted per symbol on the same candles. Flags need no
+    window, so the 20-row mean volume and the pump lookback run in one
+    windowed pass. ``dump_severity`` is
+    ``-returns * (1 - taker_ratio) * volume / rolling_avg_volume``.
     """
-    fitted = enriched.groupBy("symbol").agg(
+    core = core_metrics(candles)
+    fitted = core.groupBy("symbol").agg(
         (F.avg("returns") - F.lit(multiplier) * F.stddev_samp("returns")).alias("returns_floor"),
         (F.avg("returns") + F.lit(multiplier) * F.stddev_samp("returns")).alias("returns_threshold"),
         F.percentile_approx("volume", quantile, accuracy).cast("double").alias("volume_threshold"),
     )
-    scored = flag_candles(enriched.join(fitted, "symbol"), taker_aggression).withColumn(
-        "dump_flag",
-        (F.col("volume") > F.col("volume_threshold"))
-        & (F.col("returns") < F.col("returns_floor"))
-        & (F.lit(1.0) - F.col("taker_ratio") > F.lit(taker_aggression)),
+    scored = flag_candles(core.join(fitted, "symbol"), taker_aggression).withColumns(
+        {
+            "dump_flag": (F.col("volume") > F.col("volume_threshold"))
+            & (F.col("returns") < F.col("returns_floor"))
+            & (F.lit(1.0) - F.col("taker_ratio") > F.lit(taker_aggression)),
+            "_pumped": F.coalesce(F.col("pump_flag"), F.lit(False)).cast("int"),
+        }
     )
-    pumped = F.coalesce(F.col("pump_flag"), F.lit(False)).cast("int")
     marked = over_series(
-        scored.withColumn("_pumped", pumped),
+        scored,
         ["symbol"],
-        ["open_time", "close_time", "open", "high", "low", "close", "volume"],
+        SERIES_ORDER,
         lambda w: {
+            "rolling_avg_volume": F.avg("volume").over(w.rowsBetween(-(VOLUME_WINDOW - 1), 0)),
             "after_pump": F.coalesce(
                 F.max("_pumped").over(w.rowsBetween(-lookback, -1)), F.lit(0)
-            ) == 1
+            ) == 1,
         },
-        halo=lookback,
+        halo=max(lookback, VOLUME_WINDOW - 1),
         bucket=day_bucket("open_time"),
         block_rows=block_rows,
     )

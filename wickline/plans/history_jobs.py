@@ -254,10 +254,10 @@ def pump_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pump_backtest_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pumps of each month flagged with thresholds fitted on the previous month."""
-    return monthly_backtest(enrich(history(spark, tables_dir)))
+    return monthly_backtest(history(spark, tables_dir))
 
 
 def dump_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sharp falls on heavy selling, marked when they follow a pump."""
-    return detect_dumps(enrich(history(spark, tables_dir)))
+    return detect_dumps(history(spark, tables_dir))
 

@@ -31,14 +31,15 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return None
-    found = []
+    numbers = []
     for status in fs.listStatus(path):
         match = _VERSION.match(status.getPath().getName())
-        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            number = int(match.group(1))
-            if below is None or number < below:
-                found.append(number)
-    return max(found) if found else None
+        if match and (below is None or int(match.group(1)) < below):
+            numbers.append(int(match.group(1)))
+    for number in sorted(numbers, reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, number), "_SUCCESS")):
+            return number
+    return None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
