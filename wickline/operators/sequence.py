@@ -96,6 +96,7 @@ def over_series(
     halo: int,
     bucket: Column | None = None,
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    split_long_only: bool = True,
 ) -> DataFrame:
     """Add window columns whose frames reach back at most ``halo`` rows.
 
@@ -103,9 +104,16 @@ def over_series(
     frames must stay within ``rowsBetween(-halo, 0)`` and lags within
     ``halo``. With ``block_rows=None`` the plain per-key window is used, which
     suits small inputs such as a micro-batch.
+
+    With ``split_long_only`` the longest series is measured first (one
+    aggregation over the key columns). When every series fits in one block,
+    the plain per-key window is already bounded by ``block_rows`` and gives
+    the same values with one shuffle fewer, so it is used instead.
     """
     key = _as_list(key)
     order = _as_list(order)
+    if block_rows is not None and split_long_only and longest_series(df, key) <= block_rows:
+        block_rows = None
     if block_rows is None:
         w = Window.partitionBy(*key).orderBy(*order)
         return df.withColumns(columns(w))
@@ -121,6 +129,17 @@ def over_series(
     )
 
 
+def longest_series(df: DataFrame, key) -> int:
+    """Rows in the longest ``key`` series (0 for an empty input).
+
+    Reads only the key columns and aggregates partially before the shuffle,
+    so it is cheap on a stored table.
+    """
+    key = _as_list(key)
+    longest = df.groupBy(*key).agg(F.count(F.lit(1)).alias(_N)).agg(F.max(_N)).first()[0]
+    return int(longest or 0)
+
+
 def day_bucket(ts_col: str) -> Column:
     """Whole days since the epoch of a timestamp column, a bucket for :func:`over_series`."""
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("bigint")
