@@ -60,10 +60,14 @@ def decode_element(arr: Column, position: int) -> Column:
     return element.try_cast(target)
 
 
+def fields_of_array(arr: Column) -> dict[str, Column]:
+    """Column expressions for the twelve named fields of a parsed payload array."""
+    return {name: decode_element(arr, i) for i, name in enumerate(CANDLE_FIELDS)}
+
+
 def decoded_fields(payload: Column | str) -> dict[str, Column]:
     """Column expressions for the twelve named fields of a payload."""
-    arr = parse_array(payload)
-    return {name: decode_element(arr, i) for i, name in enumerate(CANDLE_FIELDS)}
+    return fields_of_array(parse_array(payload))
 
 
 def decode_payloads(df, payload: str = "payload", keep=()):
@@ -74,8 +78,7 @@ def decode_payloads(df, payload: str = "payload", keep=()):
 
 # --- individual checks ---------------------------------------------------
 # Each is judged alone and gives true, false, or NULL when its inputs do not
-# decode. They read decoded columns, so call them on the result of
-# ``decode_payloads`` with the parsed array in column ``_arr``.
+# decode. They take the parsed array or the decoded field expressions.
 
 
 def check_field_count(arr: Column) -> Column:
@@ -111,8 +114,12 @@ def check_trade_count(trade_count: Column) -> Column:
 
 def reject_reason(payload: Column | str) -> Column:
     """First failed check of a payload, in :data:`REJECT_REASONS` order, else NULL."""
-    arr = parse_array(payload)
-    f = {name: decode_element(arr, i) for i, name in enumerate(CANDLE_FIELDS)}
+    return reject_reason_of_array(parse_array(payload))
+
+
+def reject_reason_of_array(arr: Column) -> Column:
+    """First failed check of a parsed payload array (NULL array: not JSON)."""
+    f = fields_of_array(arr)
     any_undecoded = F.lit(False)
     for name in CANDLE_FIELDS[:11]:
         any_undecoded = any_undecoded | f[name].isNull()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.epochs import epoch_to_timestamp
 from ..functions.names import fetch_stamp as stamp_of
 from ..functions.payloads import decode_payloads as decode, payload_checks
-from ..operators.ingest import rejected_payloads, unwrap_responses as unwrap, with_reject_reason
+from ..operators.ingest import accepted_candles, unwrap_responses as unwrap, with_reject_reason
 from ..operators.merge import MERGED_COLUMNS, merge_candles
 from ..operators.quality import (
     reject_reason_counts as reason_counts,
@@ -92,10 +92,8 @@ def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | No
 
     The merge writes a new version of the table, which is what is returned.
     """
-    valid = with_reject_reason(unwrap(responses(spark, tables_dir))).where(
-        F.col("reject_reason").isNull()
-    )
-    incoming = decode(valid, keep=("response_id", "symbol", "fetched_at")).select(
+    checked = with_reject_reason(unwrap(responses(spark, tables_dir)))
+    incoming = accepted_candles(checked, keep=("response_id", "symbol", "fetched_at")).select(
         "symbol",
         epoch_to_timestamp("open_time").alias("open_time"),
         epoch_to_timestamp("close_time").alias("close_time"),
@@ -194,8 +192,8 @@ def quarantine_rejected_payloads(spark: SparkSession, tables_dir: str, out_dir:
 def write_candles_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid decoded candles as CSV per symbol and read them back with the fixed schema."""
     out_dir = out_dir or fresh_dir(spark, "candles_csv")
-    valid = with_reject_reason(stored_payloads(spark, tables_dir)).where(F.col("reject_reason").isNull())
-    write_csv(decode(valid, keep=("symbol",)), out_dir)
+    checked = with_reject_reason(stored_payloads(spark, tables_dir))
+    write_csv(accepted_candles(checked, keep=("symbol",), with_ignore=True), out_dir)
     return read_candles_csv(spark, out_dir).select("symbol", *DATA_FIELDS)
 
 
@@ -215,7 +213,6 @@ __all__ = [
     "quarantine_rejected_payloads",
     "rebuild_candles_from_archive",
     "reject_reason_counts",
-    "rejected_payloads",
     "response_status_counts",
     "unwrap_responses",
     "validate_payloads",
