@@ -66,17 +66,24 @@ def test_exact_percentile_matches_brute_force(spark):
     for sym, n in (("A", 1), ("B", 19), ("C", 21), ("D", 997), ("E", 5000)):
         for _ in range(n):
             data.append((sym, float(rnd.choice([rnd.randint(0, 50), rnd.randint(0, 5000)]))))
+    data += [("G", float(x)) for x in (1, 2, 3)] + [("G", float("nan"))] * 5  # rank falls on NaN
+    data += [("H", float(x)) for x in range(100)] + [("H", float("nan"))]
     data.append(("F", None))
     df = spark.createDataFrame(data, "symbol string, volume double")
-    for accuracy in (10_000, 50):
-        got = {r["symbol"]: r["volume_threshold"] for r in volume_threshold_exact(df, accuracy=accuracy).collect()}
-        for sym in "ABCDE":
-            values = sorted(v for s, v in data if s == sym)
+    settings = [
+        {},
+        {"accuracy": 50},
+        {"accuracy": 50, "band_rows": 10, "buckets": 4},
+    ]
+    for kwargs in settings:
+        got = {r["symbol"]: r["volume_threshold"] for r in volume_threshold_exact(df, **kwargs).collect()}
+        for sym in "ABCDEH":
+            values = sorted((v for s, v in data if s == sym), key=lambda x: (math.isnan(x), x))
             k = math.ceil(len(values) * 95 / 100)
-            assert got[sym] == values[k - 1], (sym, accuracy)
+            assert got[sym] == values[k - 1], (sym, kwargs)
+        assert math.isnan(got["G"])
         assert got["F"] is None
 
-
 def _pump_then_dump(symbol="DDD"):
     from candles import raw_row
 

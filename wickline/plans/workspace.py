@@ -10,26 +10,16 @@ new temporary folder, as in tests.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from ..session import ensure_checkpoint_dir
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh local one only in local mode."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-checkpoints-"))
-    return sc.getCheckpointDir()
+    """The session's checkpoint folder (see :func:`wickline.session.ensure_checkpoint_dir`)."""
+    return ensure_checkpoint_dir(spark)
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
