@@ -24,10 +24,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators.ingest import accepted_candles, rejected_payloads, unwrap_responses, with_reject_reason
-from ..schema import DATA_FIELDS
+from ..schema import DATA_FIELDS, TEXT_TIMESTAMP_FORMAT
 from ..sources.sinks import (
+    read_parquet_or_empty,
     read_payload_archive,
     write_candles_csv,
     write_payload_archive,
@@ -91,27 +93,46 @@ def ingest_responses(responses: DataFrame, layout: IngestLayout, batch_id: int)
     validate_and_store(stored, ["response_id"], layout, batch_id)
 
 
+ARCHIVE_WITH_IDS_SCHEMA = StructType(
+    [
+        StructField("fetched_at", TimestampType(), True),
+        StructField("payload", StringType(), True),
+        StructField("response_id", LongType(), True),
+        StructField("symbol", StringType(), True),
+        StructField("batch_id", LongType(), True),
+    ]
+)
+
+
 def read_archive_with_ids(spark, path: str) -> DataFrame:
     """The ingest archive with the response ids it keeps beside each payload."""
-    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
-    from ..schema import TEXT_TIMESTAMP_FORMAT
-
-    schema = StructType(
-        [
-            StructField("fetched_at", TimestampType(), True),
-            StructField("payload", StringType(), True),
-            StructField("response_id", LongType(), True),
-            StructField("symbol", StringType(), True),
-            StructField("batch_id", LongType(), True),
-        ]
+    return (
+        spark.read.schema(ARCHIVE_WITH_IDS_SCHEMA)
+        .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+        .json(path)
     )
-    return spark.read.schema(schema).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
 
 
-def read_accepted(spark, layout: IngestLayout) -> DataFrame:
-    """Accepted candles of every batch written so far."""
-    return spark.read.parquet(layout.accepted).select(*ACCEPTED_COLUMNS)
+ACCEPTED_SCHEMA = StructType(
+    [
+        StructField("response_id", LongType(), True),
+        StructField("symbol", StringType(), True),
+        StructField("fetched_at", TimestampType(), True),
+        *[
+            StructField(c, LongType() if c in ("open_time", "close_time", "trade_count") else DoubleType(), True)
+            for c in DATA_FIELDS
+        ],
+        StructField("batch_id", LongType(), True),
+    ]
+)
+
+
+def read_accepted(spark, layout: IngestLayout, batch_id: int | None = None) -> DataFrame:
+    """Accepted candles of one batch, or of every batch written so far."""
+    accepted = read_parquet_or_empty(spark, layout.accepted, ACCEPTED_SCHEMA)
+    if batch_id is not None:
+        accepted = accepted.where(F.col("batch_id") == batch_id)
+    return accepted.select(*ACCEPTED_COLUMNS)
 
 
 def read_rejects(spark, layout: IngestLayout) -> DataFrame:

@@ -84,7 +84,7 @@ def feed_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     layout = IngestLayout(out_dir or fresh_dir(spark, "feed_ingest"))
     batch = run_label()
     ingest_responses(responses(spark, tables_dir), layout, batch)
-    return read_accepted(spark, layout).where(F.col("batch_id") == batch).drop("batch_id")
+    return read_accepted(spark, layout, batch_id=batch)
 
 
 def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

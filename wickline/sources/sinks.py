@@ -92,3 +92,12 @@ def write_table(df: DataFrame, path: str, batch_id=None, partition_by=()) -> Non
             .partitionBy(*partition_by, "batch_id")
         )
     writer.parquet(path)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table read with ``schema``; empty when nothing was ever written there."""
+    from .versions import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

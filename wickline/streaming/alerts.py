@@ -42,7 +42,8 @@ from ..operators.thresholds import fit_thresholds
 from ..plans.feed_jobs import MAX_BROADCAST_SYMBOLS, feed_candle_rows
 from ..schema import CANDLE_COLUMNS, CANDLE_FIELDS, FILE_SCHEMA
 from ..sources.files import relative_path, scan_feed
-from ..sources.versions import latest_version, path_exists, version_path
+from ..sources.sinks import read_parquet_or_empty
+from ..sources.versions import latest_version, version_path
 
 # Files read per micro-batch and the trigger interval of the feed stream.
 MAX_FILES_PER_TRIGGER = 5
@@ -264,9 +265,7 @@ def stop_after_batches(query: StreamingQuery, batches: int, poll_seconds: float
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All ``batch_id=N`` folders under ``path``; empty when no batch wrote any."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_parquet_or_empty(spark, path, schema)
 
 
 def read_alerts(spark: SparkSession, layout: AlertLayout) -> DataFrame:

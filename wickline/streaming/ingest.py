@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.epochs import epoch_to_timestamp
 from ..operators.detection import broadcast_if_bounded, filter_pumps
 from ..plans.feed_jobs import MAX_BROADCAST_SYMBOLS
-from ..plans.ingest import IngestLayout, ingest_responses
+from ..plans.ingest import IngestLayout, ingest_responses, read_accepted
 from ..schema import RESPONSE_SCHEMA
 from .alerts import score_candles
 
@@ -73,7 +73,7 @@ class IngestBatches:
             rows.unpersist()
 
     def _alerts(self, spark: SparkSession, batch_id: int) -> None:
-        accepted = spark.read.parquet(self.layout.accepted).where(F.col("batch_id") == batch_id)
+        accepted = read_accepted(spark, self.layout, batch_id=batch_id)
         candles = accepted.select(
             "response_id",
             "symbol",
