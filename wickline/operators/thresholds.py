@@ -103,6 +103,12 @@ def volume_threshold_exact(
         F.col("_br")[0].alias("_lo"),
         F.col("_br")[1].alias("_hi"),
     )
+    # The per-group table is small; storing it once keeps the steps below
+    # from recomputing the aggregation, and tells whether any group is
+    # large enough to need refining.
+    ensure_checkpoint_dir(vol.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    largest = stats.agg(F.max("_numeric")).first()[0] or 0
     # Ranks beyond the numeric values fall on NaN, which sorts last.
     nan_groups = stats.where(F.col("_k") > F.col("_numeric")).select(
         *by, F.lit(float("nan")).alias("volume_threshold")
@@ -124,7 +130,8 @@ def volume_threshold_exact(
         F.when(valid, F.col("_hi")).alias("_hi"),
         F.when(valid, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
-    bounds = _refine_bands(numeric, bounds, by, band_rows, buckets, max_rounds)
+    if largest > band_rows:
+        bounds = _refine_bands(numeric, bounds, by, band_rows, buckets, max_rounds)
     in_band = (F.col("_lo").isNull() | (v >= F.col("_lo"))) & (F.col("_hi").isNull() | (v <= F.col("_hi")))
     band = (
         numeric.join(bounds, by)
