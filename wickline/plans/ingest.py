@@ -12,9 +12,9 @@ one micro-batch of a stream:
    stream folder's format); write the accepted rows with their ids as a
    table; write rejected payloads with their reason.
 
-Every output is partitioned by ``batch_id`` and written with dynamic
-partition overwrite, so a replayed batch replaces its own output and
-leaves earlier batches untouched.
+Every output goes below its own ``batch_id=N`` folder, which alone is
+overwritten, so a replayed batch replaces its own output and leaves
+earlier batches untouched.
 """
 
 from __future__ import annotations

@@ -3,9 +3,11 @@
 Both sinks write one folder per symbol (``symbol=XYZ``) so that readers
 prune by symbol. Without ``batch_id`` they append new files and never
 rewrite earlier ones. With ``batch_id`` (micro-batches, replayable jobs)
-rows go to ``symbol=XYZ/batch_id=N`` folders written with dynamic partition
-overwrite: a replay of batch N replaces exactly what N wrote before and
-leaves every other batch alone, so replays add no duplicates.
+a batch's rows go below their own ``batch_id=N`` folder, as
+``batch_id=N/symbol=XYZ``, and that folder alone is overwritten. A replay of
+batch N therefore replaces exactly what N wrote before and leaves every
+other batch alone, so replays add no duplicates. Readers of the table root
+see both ``batch_id`` and ``symbol`` as partition columns.
 """
 
 from __future__ import annotations
@@ -25,15 +27,13 @@ ARCHIVE_SCHEMA = StructType(
 )
 
 
+def _batch_path(path: str, batch_id) -> str:
+    return path if batch_id is None else f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+
+
 def _writer(df: DataFrame, batch_id):
-    if batch_id is None:
-        return df.write.mode("append").partitionBy("symbol")
-    return (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol", "batch_id")
-    )
+    mode = "append" if batch_id is None else "overwrite"
+    return df.write.mode(mode).partitionBy("symbol")
 
 
 def write_payload_archive(df: DataFrame, path: str, batch_id=None) -> None:
@@ -44,7 +44,7 @@ def write_payload_archive(df: DataFrame, path: str, batch_id=None) -> None:
     response id) are stored beside each payload.
     """
     out = df.select(*[c for c in df.columns if c != "symbol"], "symbol")
-    _writer(out, batch_id).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
+    _writer(out, batch_id).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(_batch_path(path, batch_id))
 
 
 def read_payload_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +64,7 @@ def write_candles_csv(df: DataFrame, path: str, batch_id=None) -> None:
     for bit; NaN is written as ``NaN`` and reads back as NaN.
     """
     out = df.select(*CANDLE_FIELDS, "symbol")
-    _writer(out, batch_id).option("header", True).csv(path)
+    _writer(out, batch_id).option("header", True).csv(_batch_path(path, batch_id))
 
 
 def read_candles_csv(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
@@ -79,19 +79,11 @@ def read_candles_csv(spark: SparkSession, path: str, with_batch: bool = False) -
 
 
 def write_table(df: DataFrame, path: str, batch_id=None, partition_by=()) -> None:
-    """Parquet table; with ``batch_id``, replace only that batch's partition."""
-    if batch_id is None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-    else:
-        writer = (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by, "batch_id")
-        )
-    writer.parquet(path)
+    """Parquet table; with ``batch_id``, replace only that batch's ``batch_id=N`` folder."""
+    writer = df.write.mode("append" if batch_id is None else "overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_batch_path(path, batch_id))
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

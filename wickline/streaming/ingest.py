@@ -3,10 +3,10 @@
 New response files in the log folder are read as a stream. Each
 micro-batch runs :func:`wickline.plans.ingest.ingest_responses`: archive,
 validate, decode, write candles and rejects. With stored thresholds it also
-scores the new candles and writes pump alerts. Every output is written under
-its ``batch_id`` with dynamic overwrite. A replayed batch therefore adds no
-duplicates, and the checkpoint lets a restart pick up exactly the responses
-not yet committed.
+scores the new candles and writes pump alerts. Every output is written to its
+own ``batch_id=N`` folder, which alone is overwritten. A replayed batch
+therefore adds no duplicates, and the checkpoint lets a restart pick up
+exactly the responses not yet committed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..operators.detection import broadcast_if_bounded, filter_pumps
 from ..plans.feed_jobs import MAX_BROADCAST_SYMBOLS
 from ..plans.ingest import IngestLayout, ingest_responses, read_accepted
 from ..schema import RESPONSE_SCHEMA
-from .alerts import score_candles
+from .alerts import score_candles, write_batch
 
 RESPONSE_ALERT_COLUMNS = [
     "response_id", "symbol", "open_time", "close", "returns", "taker_ratio", "volume", "severity_score",
@@ -84,13 +84,7 @@ class IngestBatches:
         )
         scored = score_candles(candles, self.thresholds, order=("open_time", "response_id"))
         alerts = filter_pumps(scored).select(*RESPONSE_ALERT_COLUMNS)
-        (
-            alerts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.alerts_path)
-        )
+        write_batch(alerts, self.alerts_path, batch_id)
 
 
 def start_ingest_stream(
