@@ -11,7 +11,7 @@ line collapses inside each input task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.epochs import MICROSECONDS, epoch_to_timestamp
@@ -43,9 +43,22 @@ def history_candles(scanned: DataFrame, unit: str = MICROSECONDS) -> DataFrame:
 
 
 def flag_conflicts(candles: DataFrame) -> DataFrame:
-    """Add ``conflict``: another candle of the symbol has the same start time."""
-    same_minute = Window.partitionBy("symbol", "open_time")
-    return candles.withColumn("conflict", F.count(F.lit(1)).over(same_minute) > 1)
+    """Add ``conflict``: another candle of the symbol has the same start time.
+
+    The minutes holding more than one candle come from a partial
+    aggregation and are usually few, so the join back is cheap (broadcast
+    when small, skew-split by adaptive execution otherwise) and no minute's
+    candles are gathered in one window.
+    """
+    crowded = (
+        candles.groupBy("symbol", "open_time")
+        .agg(F.count(F.lit(1)).alias("_candles"))
+        .where(F.col("_candles") > 1)
+        .select("symbol", "open_time", F.lit(True).alias("conflict"))
+    )
+    return candles.join(crowded, ["symbol", "open_time"], "left").select(
+        *candles.columns, F.coalesce("conflict", F.lit(False)).alias("conflict")
+    )
 
 
 def candle_gaps(candles: DataFrame, block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
