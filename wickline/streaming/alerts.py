@@ -22,7 +22,6 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -168,7 +167,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 class PumpAlertBatches:
     """The ``foreachBatch`` handler of the alert stream.
 
-    A batch is cached, then one aggregation counts its rows and pumps. Only a
+    One aggregation counts a batch's rows and pumps. Only a
     batch holding a pump runs the windows that severity needs and writes
     alerts. Every non-empty batch writes its summary row, and with
     ``carry=True`` the next window context. An empty batch writes nothing.
@@ -187,31 +186,29 @@ class PumpAlertBatches:
         return spark.read.parquet(version_path(self.layout.context, version)).select(*CONTEXT_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Most batches are read by one job only (the totals), so the batch is
+        # not cached; a batch holding a pump reads its few files again.
         spark = batch.sparkSession
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            input_rows, pumps = batch_totals(rows, self.thresholds)
-            if input_rows == 0:
-                return
-            candles = feed_candle_rows(rows).select(*CONTEXT_COLUMNS)
-            context = self._context(spark, batch_id) if self.carry else None
-            series = candles
+        input_rows, pumps = batch_totals(batch, self.thresholds)
+        if input_rows == 0:
+            return
+        candles = feed_candle_rows(batch).select(*CONTEXT_COLUMNS)
+        context = self._context(spark, batch_id) if self.carry else None
+        series = candles
+        if context is not None:
+            series = context.withColumn("_context", F.lit(True)).unionByName(
+                candles.withColumn("_context", F.lit(False))
+            )
+        if pumps > 0:
+            scored = score_candles(series, self.thresholds)
             if context is not None:
-                series = context.withColumn("_context", F.lit(True)).unionByName(
-                    candles.withColumn("_context", F.lit(False))
-                )
-            if pumps > 0:
-                scored = score_candles(series, self.thresholds)
-                if context is not None:
-                    scored = scored.where(~F.col("_context"))
-                alerts = filter_pumps(scored).select(*ALERT_COLUMNS[1:])
-                write_batch(alerts, self.layout.alerts, batch_id)
-            summary = spark.createDataFrame([(input_rows, pumps)], "input_rows bigint, pumps bigint")
-            write_batch(summary, self.layout.summary, batch_id)
-            if self.carry:
-                self._write_context(series, batch_id)
-        finally:
-            rows.unpersist()
+                scored = scored.where(~F.col("_context"))
+            alerts = filter_pumps(scored).select(*ALERT_COLUMNS[1:])
+            write_batch(alerts, self.layout.alerts, batch_id)
+        summary = spark.createDataFrame([(input_rows, pumps)], "input_rows bigint, pumps bigint")
+        write_batch(summary, self.layout.summary, batch_id)
+        if self.carry:
+            self._write_context(series, batch_id)
 
     def _write_context(self, series: DataFrame, batch_id: int) -> None:
         keep = VOLUME_WINDOW - 1
