@@ -250,12 +250,19 @@ def start_pump_alerts(
 
 
 def stop_after_batches(query: StreamingQuery, batches: int, poll_seconds: float = 0.2, timeout: float = 600.0) -> None:
-    """Stop a running stream once ``batches`` micro-batches have completed."""
+    """Stop a running stream once ``batches`` micro-batches have completed.
+
+    The stream is also stopped when it sits idle with no data left before
+    reaching that many batches.
+    """
     deadline = time.monotonic() + timeout
     while query.isActive and time.monotonic() < deadline:
-        done = [p for p in query.recentProgress if p.get("batchId") is not None]
+        done = [p for p in query.recentProgress if p.get("batchId") is not None and p.get("numInputRows", 0) > 0]
         if done and done[-1]["batchId"] + 1 >= batches:
             break
+        status = query.status
+        if done and not status.get("isDataAvailable") and not status.get("isTriggerActive"):
+            break
         time.sleep(poll_seconds)
     query.stop()
 
