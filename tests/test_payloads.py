@@ -120,3 +120,14 @@ def test_symbol_from_feed_name(spark, name, symbol):
 def test_fetch_stamp_cuts_fractions(spark):
     df = spark.sql("SELECT TIMESTAMP'2025-04-08 01:00:43.932217' AS t")
     assert df.select(fetch_stamp("t").alias("s")).collect()[0]["s"] == "20250408_010043"
+
+
+def test_unwrap_keeps_the_exact_payload_text(spark):
+    # Prices as JSON numbers and odd spacing, made up for the test.
+    first = '[1744155120000000, 0.0015363,0.0015366 ,0.0015362,0.0015365,46513723.0,1744155179999999,71482.74455119,10,21511986.0,33052.4896703,"0"]'
+    body = "[" + first + ',[1,"2"]]'
+    df = spark.createDataFrame([(1, "AAA", 200, body)], "response_id long, symbol string, status int, body string")
+    df = df.withColumn("fetched_at", F.current_timestamp())
+    payload = unwrap_responses(df).collect()[0]["payload"]
+    assert payload == first
+    assert json.loads(payload) == json.loads(first)
