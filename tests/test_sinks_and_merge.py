@@ -1,10 +1,8 @@
 """Round trips of the sinks, merge laws and ingest idempotence (rows made up for the tests)."""
 
-import json
 import math
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from wickline.operators.merge import MERGED_COLUMNS, merge_candles

@@ -36,17 +36,28 @@ CORE_METRICS_EXPR = """
   taker_buy_volume / NULLIF(volume, 0) AS taker_ratio,
   quote_volume / NULLIF(volume, 0) AS vwap_simple"""
 
+# Order of a symbol's candles: time, then every value with NULL first, so
+# that two conflicting candles of one minute have a fixed order.
+SERIES_ORDER_SQL = ", ".join(
+    ["open_time"]
+    + [
+        f"{c} NULLS FIRST"
+        for c in ("close_time", "open", "high", "low", "close", "volume", "quote_volume",
+                  "trade_count", "taker_buy_volume", "taker_buy_quote")
+    ]
+)
+
 ENRICHED_CTE = HISTORY_CANDLES_CTE + """,
 core AS (SELECT *, """ + CORE_METRICS_EXPR + """ FROM candles),
 enriched AS (
   SELECT *,
-    AVG(volume) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS rolling_avg_volume,
-    STDDEV_SAMP(returns) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS rolling_volatility,
-    AVG(vwap_simple) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_vwap,
-    LAG(close, 1) OVER (PARTITION BY symbol ORDER BY open_time) AS prev_close,
-    LAG(close, 5) OVER (PARTITION BY symbol ORDER BY open_time) AS price_momentum,
-    (close > open) AND (LAG(close, 1) OVER (PARTITION BY symbol ORDER BY open_time)
-                        > LAG(open, 1) OVER (PARTITION BY symbol ORDER BY open_time)) AS consecutive_green
+    AVG(volume) OVER (PARTITION BY symbol ORDER BY """ + SERIES_ORDER_SQL + """ ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS rolling_avg_volume,
+    STDDEV_SAMP(returns) OVER (PARTITION BY symbol ORDER BY """ + SERIES_ORDER_SQL + """ ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS rolling_volatility,
+    AVG(vwap_simple) OVER (PARTITION BY symbol ORDER BY """ + SERIES_ORDER_SQL + """ ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_vwap,
+    LAG(close, 1) OVER (PARTITION BY symbol ORDER BY """ + SERIES_ORDER_SQL + """) AS prev_close,
+    LAG(close, 5) OVER (PARTITION BY symbol ORDER BY """ + SERIES_ORDER_SQL + """) AS price_momentum,
+    (close > open) AND (LAG(close, 1) OVER (PARTITION BY symbol ORDER BY """ + SERIES_ORDER_SQL + """)
+                        > LAG(open, 1) OVER (PARTITION BY symbol ORDER BY """ + SERIES_ORDER_SQL + """)) AS consecutive_green
   FROM core
 )"""
 

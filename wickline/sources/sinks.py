@@ -13,7 +13,6 @@ see both ``batch_id`` and ``symbol`` as partition columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..schema import CANDLE_FIELDS, FILE_SCHEMA, TEXT_TIMESTAMP_FORMAT
