@@ -112,3 +112,23 @@ def test_replayed_batch_adds_no_duplicates(spark, scratch, history):
     handler(batch, 0)
     assert read_alerts(spark, layout).count() == 1
     assert read_summary(spark, layout).count() == 1
+
+
+def test_stream_reads_the_candle_csv_sink_layout(spark, scratch, history):
+    from wickline.sources.sinks import write_candles_csv
+
+    # One flat candle and one pump for BBB, written as the ingest pipeline writes them.
+    t0 = START_US + 20 * MINUTE_US
+    rows = [
+        ("BBB", t0, 100.0, 100.0, 100.0, 100.0, 10.0, t0 + MINUTE_US - 1, 1000.0, 3, 5.0, 500.0, "0"),
+        ("BBB", t0 + MINUTE_US, 100.0, 110.0, 100.0, 110.0, 210.0, t0 + 2 * MINUTE_US - 1, 23000.0, 3, 189.0, 20000.0, "0"),
+    ]
+    schema = ("symbol string, open_time bigint, open double, high double, low double, close double, volume double, "
+              "close_time bigint, quote_volume double, trade_count bigint, taker_buy_volume double, "
+              "taker_buy_quote double, ignore string")
+    feed = os.path.join(scratch, "candles_csv")
+    write_candles_csv(spark.createDataFrame(rows, schema), feed, batch_id=1)
+    layout = run_pump_alerts(spark, feed, history, out_dir=os.path.join(scratch, "out"))
+    assert sum(r["input_rows"] for r in read_summary(spark, layout).collect()) == 2
+    alerts = read_alerts(spark, layout).collect()
+    assert [(a["symbol"], a["volume"]) for a in alerts] == [("BBB", 210.0)]

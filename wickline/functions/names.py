@@ -49,6 +49,24 @@ def symbol_from_feed_name(path: Column | str) -> Column:
     return _extract_or_null(base_name(path), FEED_NAME_PATTERN)
 
 
+# Symbol of a file inside a ``symbol=XYZ`` folder, as the candle CSV sink writes.
+PARTITION_SYMBOL_PATTERN = r"(?:^|/)symbol=([A-Z0-9]+)/[^/]*$"
+
+
+def symbol_from_folder(path: Column | str) -> Column:
+    """Symbol of a file below a ``symbol=XYZ`` folder, e.g. ``.../symbol=AAA/part-0.csv``."""
+    return _extract_or_null(_col(path), PARTITION_SYMBOL_PATTERN)
+
+
+def stream_file_symbol(path: Column | str) -> Column:
+    """Symbol of a stream-folder file: from its name, else from a ``symbol=`` folder.
+
+    The stream folder may hold one-row files named ``SYMBOL_stamp.csv`` as
+    well as the symbol-partitioned files of the candle CSV sink.
+    """
+    return F.coalesce(symbol_from_feed_name(path), symbol_from_folder(path))
+
+
 def feed_name_stamp(path: Column | str) -> Column:
     """Fetch time encoded in a feed file's name, as a timestamp (NULL if absent)."""
     text = _extract_or_null(base_name(path), FEED_STAMP_PATTERN)

@@ -84,9 +84,14 @@ def scan_candles(raw: DataFrame, name_col: str = "file_name") -> DataFrame:
     return raw.select(symbol_from_archive_name(name_col).alias("symbol"), *DATA_FIELDS)
 
 
-def scan_feed(raw: DataFrame, path_col: str = "file_path", keep=("file_path",)) -> DataFrame:
-    """Feed rows with ``symbol`` from the file name and the eleven fields."""
-    return raw.select(*keep, symbol_from_feed_name(path_col).alias("symbol"), *DATA_FIELDS)
+def scan_feed(raw: DataFrame, path_col: str = "file_path", keep=("file_path",), symbol=None) -> DataFrame:
+    """Feed rows with ``symbol`` from the file name and the eleven fields.
+
+    ``symbol`` replaces the rule that derives the symbol from the path
+    (default: the file name, see ``symbol_from_feed_name``).
+    """
+    rule = symbol or symbol_from_feed_name
+    return raw.select(*keep, rule(path_col).alias("symbol"), *DATA_FIELDS)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

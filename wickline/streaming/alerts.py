@@ -39,6 +39,7 @@ from ..operators.metrics import VOLUME_WINDOW, core_metrics, rolling_metrics
 from ..operators.sequence import day_bucket, tail_rows
 from ..operators.thresholds import fit_thresholds
 from ..plans.feed_jobs import MAX_BROADCAST_SYMBOLS, feed_candle_rows
+from ..functions.names import stream_file_symbol
 from ..schema import CANDLE_COLUMNS, CANDLE_FIELDS, FILE_SCHEMA
 from ..sources.files import relative_path, scan_feed
 from ..sources.sinks import read_parquet_or_empty
@@ -150,7 +151,7 @@ def batch_totals(rows: DataFrame, thresholds: DataFrame) -> tuple[int, int]:
     broadcast thresholds. Rows without a symbol, start time or thresholds
     count as input but are never pumps.
     """
-    candles = scan_feed(rows, keep=())
+    candles = scan_feed(rows, keep=(), symbol=stream_file_symbol)
     flagged = flag_candles(core_metrics(candles).join(thresholds, "symbol", "left"))
     pump = F.coalesce(
         F.col("pump_flag") & F.col("symbol").isNotNull() & F.col("open_time").isNotNull(), F.lit(False)
