@@ -131,3 +131,21 @@ def test_unwrap_keeps_the_exact_payload_text(spark):
     payload = unwrap_responses(df).collect()[0]["payload"]
     assert payload == first
     assert json.loads(payload) == json.loads(first)
+
+
+def test_epoch_units(spark):
+    import datetime as dt
+
+    from wickline.functions.epochs import epoch_to_timestamp
+
+    df = spark.createDataFrame([(1735689600000000, 1735689600000), (None, None)], "us long, ms long")
+    rows = df.select(
+        epoch_to_timestamp("us").alias("a"),
+        epoch_to_timestamp("ms", unit="ms").alias("b"),
+        epoch_to_timestamp("ms").alias("c"),
+    ).collect()
+    assert rows[0]["a"] == rows[0]["b"] == dt.datetime(2025, 1, 1)
+    assert rows[0]["c"].year == 1970
+    assert rows[1]["a"] is None and rows[1]["b"] is None
+    with pytest.raises(ValueError):
+        epoch_to_timestamp("us", unit="s")
