@@ -132,3 +132,42 @@ def test_stream_reads_the_candle_csv_sink_layout(spark, scratch, history):
     assert sum(r["input_rows"] for r in read_summary(spark, layout).collect()) == 2
     alerts = read_alerts(spark, layout).collect()
     assert [(a["symbol"], a["volume"]) for a in alerts] == [("BBB", 210.0)]
+
+
+def test_ingest_stream_restart_neither_skips_nor_repeats(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from wickline.plans.ingest import IngestLayout, ingest_responses, read_accepted
+    from wickline.streaming.alerts import stop_after_batches
+    from wickline.streaming.ingest import start_ingest_stream
+
+    responses = spark.read.parquet(os.path.join(data_dir, "sf0.001", "poll_responses.parquet"))
+    log = os.path.join(scratch, "log")
+    bounds = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    for i in range(3):
+        part = responses.where((F.col("response_id") >= bounds[0] + i * step) & (F.col("response_id") < bounds[0] + (i + 1) * step))
+        part.coalesce(1).write.parquet(os.path.join(log, f"part{i}"))
+    files = sorted(
+        os.path.join(root, f) for root, _, fs in os.walk(log) for f in fs if f.endswith(".parquet")
+    )
+    flat = os.path.join(scratch, "flat")
+    os.makedirs(flat)
+    for i, f in enumerate(files):
+        target = os.path.join(flat, f"responses-{i}.parquet")
+        os.rename(f, target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    layout = IngestLayout(os.path.join(scratch, "out"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    first = start_ingest_stream(spark, flat, layout, checkpoint, max_files_per_trigger=1, processing_time="0 seconds")
+    stop_after_batches(first, 1)
+    start_ingest_stream(spark, flat, layout, checkpoint, max_files_per_trigger=1, available_now=True).awaitTermination()
+    streamed = read_accepted(spark, layout)
+    bulk_layout = IngestLayout(os.path.join(scratch, "bulk"))
+    ingest_responses(responses, bulk_layout, 0)
+    bulk = read_accepted(spark, bulk_layout)
+    assert streamed.count() == streamed.select("response_id").distinct().count()
+    def key(row):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    assert sorted(map(key, streamed.collect())) == sorted(map(key, bulk.collect()))
