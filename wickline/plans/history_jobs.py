@@ -47,14 +47,16 @@ def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, HISTORY_TABLE).select("file_name", *CANDLE_FIELDS)
 
 
-def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history(spark: SparkSession, tables_dir: str, staged: bool = True) -> DataFrame:
     """History candles: distinct candles with a symbol and start time.
 
-    They are staged as a table once per job, so windows, their row
-    numbering and the thresholds all read the written candles instead of
-    each repeating the scan and the dedup shuffle.
+    With ``staged`` (for jobs that read the candles more than once) they
+    are written as a table first, so windows, their row numbering and the
+    thresholds all read the written candles instead of each repeating the
+    scan and the dedup shuffle. Single-pass jobs read them unstaged.
     """
-    return stage(distinct_candles(scan_candles(history_rows(spark, tables_dir))), "history_candles")
+    candles = distinct_candles(scan_candles(history_rows(spark, tables_dir)))
+    return stage(candles, "history_candles") if staged else candles
 
 
 def flagged_history(candles: DataFrame) -> DataFrame:
@@ -167,12 +169,16 @@ def enriched_candles(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def returns_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: mean return plus two sample standard deviations."""
-    return fit_thresholds(core_metrics(history(spark, tables_dir))).select("symbol", "returns_threshold")
+    return fit_thresholds(core_metrics(history(spark, tables_dir, staged=False))).select(
+        "symbol", "returns_threshold"
+    )
 
 
 def volume_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: approximate 95th percentile of volume, an observed value."""
-    return fit_thresholds(core_metrics(history(spark, tables_dir))).select("symbol", "volume_threshold")
+    return fit_thresholds(core_metrics(history(spark, tables_dir, staged=False))).select(
+        "symbol", "volume_threshold"
+    )
 
 
 def volume_threshold_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +194,7 @@ def store_thresholds(candles: DataFrame, out_dir: str) -> DataFrame:
 
 def symbol_thresholds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store both per-symbol thresholds in one table."""
-    return store_thresholds(history(spark, tables_dir), out_dir or fresh_dir(spark, "thresholds"))
+    return store_thresholds(history(spark, tables_dir, staged=False), out_dir or fresh_dir(spark, "thresholds"))
 
 
 # --- detection -----------------------------------------------------------
