@@ -6,8 +6,7 @@ one micro-batch of a stream:
 1. unwrap each successful response to its first candle payload;
 2. store every payload in the raw archive (JSON, one folder per symbol),
    before anything is checked, so the archive is the ground truth;
-3. read this batch back from the archive, give each payload its reject
-   reason and decode the valid ones;
+3. give each payload its reject reason and decode the valid ones;
 4. write valid candles as CSV with a header, one folder per symbol (the
    stream folder's format); write the accepted rows with their ids as a
    table; write rejected payloads with their reason.
@@ -81,16 +80,22 @@ def validate_and_store(payloads: DataFrame, keys, layout: IngestLayout, batch_id
 
 
 def ingest_responses(responses: DataFrame, layout: IngestLayout, batch_id: int) -> None:
-    """Run the whole pipeline on one batch of responses."""
-    payloads = unwrap_responses(responses)
-    write_payload_archive(
-        payloads.select("symbol", "fetched_at", "payload", "response_id"),
-        layout.archive,
-        batch_id=batch_id,
-    )
-    spark = responses.sparkSession
-    stored = read_archive_with_ids(spark, layout.archive).where(F.col("batch_id") == batch_id)
-    validate_and_store(stored, ["response_id"], layout, batch_id)
+    """Run the whole pipeline on one batch of responses.
+
+    The unwrapped payloads are cached while the archive is written, so the
+    checks that follow read them without parsing the response bodies or the
+    archive again. The archive is always written before anything is checked.
+    """
+    payloads = unwrap_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_payload_archive(
+            payloads.select("symbol", "fetched_at", "payload", "response_id"),
+            layout.archive,
+            batch_id=batch_id,
+        )
+        validate_and_store(payloads, ["response_id"], layout, batch_id)
+    finally:
+        payloads.unpersist()
 
 
 ARCHIVE_WITH_IDS_SCHEMA = StructType(
