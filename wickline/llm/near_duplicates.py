@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.detection import broadcast_if_bounded
 from ..plans.workspace import stage
 from .batches import slices
 from .components import connected_components
@@ -31,6 +32,8 @@ from .signature_tree import link_similar
 KEYS, HASHES = 40, 4
 #: The most sets, and about the most tokens, that are compared in one place.
 BLOCK_SETS, BLOCK_TOKENS = 2_000, 2_000_000
+#: The most ids that are broadcast to drop copies: 16 MB of them.
+BROADCAST_IDS = 2_000_000
 #: Bits of the table that says which texts' sets are needed. It has a fixed size.
 FILTER_BITS = 1 << 26
 
@@ -228,4 +231,5 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80, text: str = "text", doc
         return keep_one_of_each(numbered, percent, text, "_row_number").drop("_row_number")
     groups = stage(near_duplicates(docs, percent, text=text, doc_id=doc_id), "near-duplicates")
     others = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(others, doc_id, "left_anti").select(docs.columns)
+    # A short list goes to the texts; only with a long one are the texts shuffled.
+    return docs.join(broadcast_if_bounded(others, BROADCAST_IDS), doc_id, "left_anti").select(docs.columns)
