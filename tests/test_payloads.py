@@ -23,6 +23,13 @@ CASES = [
     (json.dumps(VALID)[:-5], "malformed_json"),
     (json.dumps(VALID[:11]), "field_count"),
     (json.dumps(VALID + ["x"]), "field_count"),
+    (json.dumps(VALID) + "xyz", "malformed_json"),
+    (json.dumps(VALID) + "[1]", "malformed_json"),
+    (json.dumps(VALID) + ", 1", "malformed_json"),
+    (json.dumps(VALID).replace('"', "'"), "malformed_json"),
+    (_with(p5="10d"), "field_type"),
+    (_with(p5="0x1p3"), "field_type"),
+    (_with(p5=" 1.05e1 "), None),
     (_with(p4="abc"), "field_type"),
     (_with(p4=None), "field_type"),
     (_with(p1="abc"), "field_type"),

@@ -40,14 +40,24 @@ REJECT_REASONS = (
 
 EXPECTED_FIELD_COUNT = 12
 
+# A decimal number or NaN, with white space around it.
+DECIMAL_NUMBER = r"^\s*(NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_array(payload: Column | str) -> Column:
-    """``array<string>`` of raw element texts, or NULL when not a JSON array."""
-    return F.from_json(_col(payload), "array<string>")
+    """``array<string>`` of raw element texts, or NULL when not a JSON array.
+
+    The parser stops at the end of the first value. Inside an array with a
+    known second element, text after the payload fails or adds elements.
+    """
+    wrapped = F.concat(F.lit("["), _col(payload), F.lit(",[]]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, "array<array<string>>", strict)
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
 def decode_element(arr: Column, position: int) -> Column:
@@ -56,8 +66,10 @@ def decode_element(arr: Column, position: int) -> Column:
     element = F.get(arr, position)
     if name == "ignore":
         return element
-    target = "bigint" if name in INTEGER_FIELDS else "double"
-    return element.try_cast(target)
+    if name in INTEGER_FIELDS:
+        return element.try_cast("bigint")
+    # The cast alone would also take "10d" and "0x1p3".
+    return F.when(element.rlike(DECIMAL_NUMBER), element.try_cast("double"))
 
 
 def fields_of_array(arr: Column) -> dict[str, Column]:

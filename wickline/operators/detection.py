@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .metrics import SERIES_ORDER, VOLUME_WINDOW, core_metrics, rolling_metrics
 from .sequence import DEFAULT_BLOCK_ROWS, day_bucket, over_series
-from .thresholds import PERCENTILE_ACCURACY, STDDEV_MULTIPLIER, VOLUME_QUANTILE, fit_thresholds
+from .thresholds import PERCENTILE_ACCURACY, STDDEV_MULTIPLIER, VOLUME_QUANTILE, fit_thresholds, volume_threshold_expr
 
 # Buyers' share of volume above which buying counts as aggressive.
 TAKER_AGGRESSION = 0.7
@@ -42,6 +42,10 @@ REPORT_COLUMNS = [
 ]
 
 
+#: The most per-symbol thresholds that are broadcast.
+MAX_BROADCAST_SYMBOLS = 1_000_000
+
+
 def broadcast_if_bounded(small: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a side proven to hold at most ``max_rows`` rows.
 
@@ -159,7 +163,7 @@ def detect_dumps(
     fitted = core.groupBy("symbol").agg(
         (F.avg("returns") - F.lit(multiplier) * F.stddev_samp("returns")).alias("returns_floor"),
         (F.avg("returns") + F.lit(multiplier) * F.stddev_samp("returns")).alias("returns_threshold"),
-        F.percentile_approx("volume", quantile, accuracy).cast("double").alias("volume_threshold"),
+        volume_threshold_expr(quantile, accuracy).alias("volume_threshold"),
     )
     scored = flag_candles(core.join(fitted, "symbol"), taker_aggression).withColumns(
         {

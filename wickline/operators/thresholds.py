@@ -34,7 +34,10 @@ def returns_threshold_expr(multiplier: float = STDDEV_MULTIPLIER) -> Column:
 def volume_threshold_expr(
     quantile: float = VOLUME_QUANTILE, accuracy: int = PERCENTILE_ACCURACY
 ) -> Column:
-    return F.percentile_approx("volume", quantile, accuracy)
+    """Approximate percentile of volume with NaN last; the sketch itself can't rank NaN."""
+    largest = F.lit(float("inf"))
+    found = F.percentile_approx(F.nanvl(F.col("volume").cast("double"), largest), quantile, accuracy)
+    return F.when(found == largest, F.lit(float("nan"))).otherwise(found)
 
 
 def fit_thresholds(

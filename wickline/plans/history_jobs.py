@@ -14,8 +14,10 @@ from ..functions.epochs import MICROSECONDS
 from ..functions.epochs import epoch_to_timestamp as to_timestamp
 from ..functions.names import symbol_from_archive_name as archive_symbol
 from ..operators.detection import (
+    MAX_BROADCAST_SYMBOLS,
     TOP_N,
     attach_thresholds,
+    broadcast_if_bounded,
     detect_dumps,
     filter_pumps,
     flag_candles,
@@ -59,15 +61,16 @@ def history(spark: SparkSession, tables_dir: str, staged: bool = True) -> DataFr
     return stage(candles, "history_candles") if staged else candles
 
 
-def flagged_history(candles: DataFrame) -> DataFrame:
-    """Enriched candles with thresholds fitted on the same candles, and pump flags.
+def flagged_history(candles: DataFrame, windows: bool = True) -> DataFrame:
+    """Candles with thresholds fitted on the same candles, and pump flags.
 
-    Thresholds and windows read the same staged candles. The thresholds join
-    is left to adaptive execution, which broadcasts the small per-symbol
-    table when its measured size allows and falls back to a shuffle join.
+    Thresholds are stored first, so that they are counted and broadcast if
+    they are few. Flags need no window: without ``windows`` only the
+    per-candle metrics are there, and no candle is shuffled for them.
     """
-    thresholds = fit_thresholds(core_metrics(candles))
-    return flag_candles(attach_thresholds(enrich(candles), thresholds))
+    thresholds = stage(fit_thresholds(core_metrics(candles)), "thresholds")
+    metrics = enrich(candles) if windows else core_metrics(candles)
+    return flag_candles(attach_thresholds(metrics, broadcast_if_bounded(thresholds, MAX_BROADCAST_SYMBOLS)))
 
 
 # --- scans and per-row conversions --------------------------------------
@@ -202,7 +205,7 @@ def symbol_thresholds(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def flag_candles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per history candle: the three pump signals and their conjunction."""
-    return flagged_history(history(spark, tables_dir)).select(
+    return flagged_history(history(spark, tables_dir), windows=False).select(
         "symbol", "open_time", "volume_spike", "price_jump", "taker_aggress", "pump_flag"
     )
 
@@ -220,8 +223,8 @@ def severity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_severity(pumps).select("symbol", "open_time", "severity_score")
 
 
-def top_pumps(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """The ``n`` most severe pumps across all symbols; a short list by default."""
+def top_pumps(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most severe pumps across all symbols."""
     return rank_pumps(filter_pumps(flagged_history(history(spark, tables_dir))), n)
 
 
@@ -246,7 +249,7 @@ def pump_report_table(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> D
 
 def row_counts(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """One row: history candles, pumps found and rows in the top-``n`` report."""
-    flagged = flagged_history(history(spark, tables_dir))
+    flagged = flagged_history(history(spark, tables_dir), windows=False)
     totals = flagged.agg(
         F.count(F.lit(1)).alias("candles"), F.count_if(F.col("pump_flag")).alias("pumps")
     )
@@ -255,7 +258,7 @@ def row_counts(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFram
 
 def pump_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and UTC day: candles and pumps."""
-    return daily_counts(flagged_history(history(spark, tables_dir)))
+    return daily_counts(flagged_history(history(spark, tables_dir), windows=False))
 
 
 def pump_backtest_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,11 +22,10 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators.ingest import accepted_candles, rejected_payloads, unwrap_responses, with_reject_reason
-from ..schema import DATA_FIELDS, TEXT_TIMESTAMP_FORMAT
+from ..schema import DATA_FIELDS
 from ..sources.sinks import (
     read_parquet_or_empty,
     read_payload_archive,
@@ -98,26 +97,6 @@ def ingest_responses(responses: DataFrame, layout: IngestLayout, batch_id: int)
         payloads.unpersist()
 
 
-ARCHIVE_WITH_IDS_SCHEMA = StructType(
-    [
-        StructField("fetched_at", TimestampType(), True),
-        StructField("payload", StringType(), True),
-        StructField("response_id", LongType(), True),
-        StructField("symbol", StringType(), True),
-        StructField("batch_id", LongType(), True),
-    ]
-)
-
-
-def read_archive_with_ids(spark, path: str) -> DataFrame:
-    """The ingest archive with the response ids it keeps beside each payload."""
-    return (
-        spark.read.schema(ARCHIVE_WITH_IDS_SCHEMA)
-        .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
-        .json(path)
-    )
-
-
 ACCEPTED_SCHEMA = StructType(
     [
         StructField("response_id", LongType(), True),
@@ -134,9 +113,9 @@ ACCEPTED_SCHEMA = StructType(
 
 def read_accepted(spark, layout: IngestLayout, batch_id: int | None = None) -> DataFrame:
     """Accepted candles of one batch, or of every batch written so far."""
-    accepted = read_parquet_or_empty(spark, layout.accepted, ACCEPTED_SCHEMA)
-    if batch_id is not None:
-        accepted = accepted.where(F.col("batch_id") == batch_id)
+    # One batch is read from its own folder, so the others are not even listed.
+    path = layout.accepted if batch_id is None else f"{layout.accepted}/batch_id={batch_id}"
+    accepted = read_parquet_or_empty(spark, path, ACCEPTED_SCHEMA)
     return accepted.select(*ACCEPTED_COLUMNS)
 
 
@@ -149,7 +128,6 @@ __all__ = [
     "IngestLayout",
     "ingest_responses",
     "read_accepted",
-    "read_archive_with_ids",
     "read_payload_archive",
     "read_rejects",
     "validate_and_store",

@@ -13,9 +13,12 @@ see both ``batch_id`` and ``symbol`` as partition columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from ..functions.names import feed_name_stamp, symbol_from_feed_name
 from ..schema import CANDLE_FIELDS, FILE_SCHEMA, TEXT_TIMESTAMP_FORMAT
+from .files import relative_path
 
 ARCHIVE_SCHEMA = StructType(
     [
@@ -32,7 +35,8 @@ def _batch_path(path: str, batch_id) -> str:
 
 def _writer(df: DataFrame, batch_id):
     mode = "append" if batch_id is None else "overwrite"
-    return df.write.mode(mode).partitionBy("symbol")
+    # Few files per symbol: its rows come together first, and only a large symbol is split over tasks.
+    return df.hint("rebalance", "symbol").write.mode(mode).partitionBy("symbol")
 
 
 def write_payload_archive(df: DataFrame, path: str, batch_id=None) -> None:
@@ -55,6 +59,22 @@ def read_payload_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_payload_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw payloads stored one JSON text per file, such as ``SYMBOL/SYMBOL_yyyyMMdd_HHmmss.json``.
+
+    One row per file at any depth: ``archive_path`` (below ``root``), ``symbol``
+    and ``fetched_at`` from the file's name (NULL where it doesn't match) and
+    ``payload``, the whole text as it is. Nothing is checked. Spark passes over
+    files of no bytes, so an empty file gives no row.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    path = relative_path("path", root)
+    return files.select(
+        path.alias("archive_path"), symbol_from_feed_name(path).alias("symbol"),
+        feed_name_stamp(path).alias("fetched_at"), F.decode("content", "UTF-8").alias("payload"),
+    )
+
+
 def write_candles_csv(df: DataFrame, path: str, batch_id=None) -> None:
     """Write candles as CSV with a header, the twelve fields in file order.
 

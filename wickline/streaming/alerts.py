@@ -43,7 +43,7 @@ from ..functions.names import stream_file_symbol
 from ..schema import CANDLE_COLUMNS, CANDLE_FIELDS, FILE_SCHEMA
 from ..sources.files import relative_path, scan_feed
 from ..sources.sinks import read_parquet_or_empty
-from ..sources.versions import latest_version, version_path
+from ..sources.versions import latest_version, path_exists, version_path
 
 # Files read per micro-batch and the trigger interval of the feed stream.
 MAX_FILES_PER_TRIGGER = 5
@@ -105,9 +105,11 @@ def store_baseline_thresholds(candles: DataFrame, path: str) -> DataFrame:
     """Fit thresholds on history candles once and store them; return the stored table.
 
     Micro-batches read only the stored table, so history files that change
-    after the stream started do not change the thresholds.
+    after the stream started do not change the thresholds. A table that was
+    stored completely is kept, so a restarted stream goes on with it.
     """
-    fit_thresholds(core_metrics(candles)).write.mode("overwrite").parquet(path)
+    if not path_exists(candles.sparkSession, f"{path}/_SUCCESS"):
+        fit_thresholds(core_metrics(candles)).write.mode("overwrite").parquet(path)
     return candles.sparkSession.read.parquet(path)
 
 
@@ -132,9 +134,14 @@ def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int =
     )
 
 
-def score_candles(candles: DataFrame, thresholds: DataFrame, order=("open_time", "file_path")) -> DataFrame:
-    """Metrics, batch-local windows, thresholds, flags and severity of feed candles."""
-    windowed = rolling_metrics(core_metrics(candles), order=order, block_rows=None)
+def score_candles(
+    candles: DataFrame, thresholds: DataFrame, order=("open_time", "file_path"), block_rows: int | None = None
+) -> DataFrame:
+    """Metrics, batch-local windows, thresholds, flags and severity of feed candles.
+
+    Give ``block_rows`` where a batch may hold many candles of one symbol.
+    """
+    windowed = rolling_metrics(core_metrics(candles), order=order, block_rows=block_rows)
     return with_severity(flag_candles(windowed.join(thresholds, "symbol")))
 
 
@@ -148,14 +155,12 @@ def batch_totals(rows: DataFrame, thresholds: DataFrame) -> tuple[int, int]:
     """Feed rows in a batch and how many of them are pumps, in one aggregation.
 
     Pump flags need no window, so they are computed row by row against the
-    broadcast thresholds. Rows without a symbol, start time or thresholds
-    count as input but are never pumps.
+    broadcast thresholds. Rows without a symbol or thresholds count as
+    input but are never pumps.
     """
     candles = scan_feed(rows, keep=(), symbol=stream_file_symbol)
     flagged = flag_candles(core_metrics(candles).join(thresholds, "symbol", "left"))
-    pump = F.coalesce(
-        F.col("pump_flag") & F.col("symbol").isNotNull() & F.col("open_time").isNotNull(), F.lit(False)
-    )
+    pump = F.coalesce(F.col("pump_flag") & F.col("symbol").isNotNull(), F.lit(False))
     totals = flagged.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(pump).alias("pumps")).first()
     return int(totals["input_rows"]), int(totals["pumps"])
 
@@ -193,7 +198,7 @@ class PumpAlertBatches:
         input_rows, pumps = batch_totals(batch, self.thresholds)
         if input_rows == 0:
             return
-        candles = feed_candle_rows(batch).select(*CONTEXT_COLUMNS)
+        candles = feed_candle_rows(batch, timed=False).select(*CONTEXT_COLUMNS)
         context = self._context(spark, batch_id) if self.carry else None
         series = candles
         if context is not None:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.epochs import epoch_to_timestamp
 from ..operators.detection import broadcast_if_bounded, filter_pumps
+from ..operators.sequence import DEFAULT_BLOCK_ROWS
 from ..plans.feed_jobs import MAX_BROADCAST_SYMBOLS
 from ..plans.ingest import IngestLayout, ingest_responses, read_accepted
 from ..schema import RESPONSE_SCHEMA
@@ -81,7 +82,9 @@ class IngestBatches:
             "open", "high", "low", "close", "volume", "quote_volume", "trade_count",
             "taker_buy_volume", "taker_buy_quote",
         )
-        scored = score_candles(candles, self.thresholds, order=("open_time", "response_id"))
+        scored = score_candles(
+            candles, self.thresholds, order=("open_time", "response_id"), block_rows=DEFAULT_BLOCK_ROWS
+        )
         alerts = filter_pumps(scored).select(*RESPONSE_ALERT_COLUMNS)
         write_batch(alerts, self.alerts_path, batch_id)
 
