@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
 
-import pandas as pd
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from .batches import slices
+
 #: A paragraph is a line, or in a longer line each sentence with the space after it.
 _PARAGRAPH = re.compile(r"[^\n]*?(?:\. |\n|$)")
 _LEAF_BYTES, _SECTION_BYTES, _ROOT_BYTES = 6, 4, 16
@@ -94,13 +96,26 @@ def edited_spans(text: str, other: str) -> list[tuple[int, int]]:
     return spans
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint_of(texts: pd.Series) -> pd.Series:
-    """The fingerprint of a column of whole texts; a null text counts as an empty one."""
-    return texts.map(lambda text: fingerprint(text or ""), na_action=None)
-
+def compare_texts(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``docs`` with fingerprints in place of the whole texts in ``text`` and ``others``.
 
-@F.pandas_udf(T.DoubleType())
-def likeness_of(one: pd.Series, other: pd.Series) -> pd.Series:
-    """The likeness of two columns of fingerprints."""
-    return pd.Series([likeness(a, b) for a, b in zip(one, other)], dtype="float64")
+    For each other text a column ``near_<name>`` has the likeness of its
+    fingerprint to that of ``text``. A null text counts as an empty one.
+    Columns of these names that are there are replaced.
+    """
+    near = {name: f"near_{name}" for name in others}
+    docs = docs.drop(*near.values())
+
+    def compare(batches) -> Iterator:
+        import pyarrow as pa
+
+        for batch in slices(batches):
+            trees = {
+                name: [fingerprint(content or "") for content in batch[name].to_pylist()] for name in (text, *others)
+            }
+            columns = [pa.array(trees[n], pa.string()) if n in trees else batch[n] for n in batch.schema.names]
+            columns += [pa.array(map(likeness, trees[text], trees[n]), pa.float64()) for n in others]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *near.values()])
+
+    schema = T.StructType([*docs.schema.fields, *(T.StructField(n, T.DoubleType()) for n in near.values())])
+    return docs.mapInArrow(compare, schema)

@@ -110,14 +110,14 @@ def plan_even_shards(classes: list[tuple[int, int]], n_shards: int) -> list[list
         return plan if all(shard < n_shards for runs in plan for shard, _ in runs) else None
 
     low = max(-(-total // n_shards), classes[0][0]) if classes else 1
-    if plan := fits(low):
+    if (plan := fits(low)) is not None:
         return plan
     high = low
-    while not (best := fits(high)):
+    while (best := fits(high)) is None:
         high += max(1, high // 64)
     while high - low > max(1, low // 1_000_000):
         middle = (low + high) // 2
-        if plan := fits(middle):
+        if (plan := fits(middle)) is not None:
             best, high = plan, middle
         else:
             low = middle
