@@ -17,7 +17,7 @@ from .batches import slices
 from .tokens import encoder
 
 #: Sequences that a task keeps open.
-OPEN_SEQUENCES = 512
+OPEN_SEQUENCES = 256
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
 
