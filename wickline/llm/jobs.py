@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.detection import broadcast_if_bounded
 from ..plans.workspace import fresh_dir, stage
 from ..sources.files import read_table
 from . import language, mixing, near_duplicates, packing, quality, secrets, sharding, token_store, toxicity
 from .tokens import tokenizer_file
 
+#: The most labels that are broadcast, at 16 bytes each.
+MAX_BROADCAST_LABELS = 2_000_000
+
 
 def _documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select(*(columns or ("doc_id", "text")))
@@ -93,6 +97,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir).withColumn("held_out", _fold(3) == 1)
     labels = read_table(spark, tables_dir, "labels").filter(F.col("toxic").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # A short list of labels goes to the texts; only with a long one are the texts shuffled.
+    labels = broadcast_if_bounded(stage(labels, "toxic-labels"), MAX_BROADCAST_LABELS)
     labelled = stage(docs.filter(~F.col("held_out")).join(labels, "doc_id").select("text", "toxic"), "labelled-texts")
     return toxicity.score_toxicity(docs, labelled).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
