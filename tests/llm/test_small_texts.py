@@ -1,5 +1,6 @@
 """The corpus operations on small tables with odd rows (all texts and secrets are made up for the tests)."""
 
+import functools
 import os
 import random
 import re
@@ -28,18 +29,25 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
 
 
-def _plain_ids(name, text):
+@functools.cache
+def _tokenizer(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def _plain_ids(name, text):
+    return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", "dropped"), ("byte_bpe_50k.json", "leading")])
 def test_pieces_give_the_ids_of_the_whole_text(name, spaces):
     small = tokens.PieceEncoder(tokens.tokenizer_file(name), spaces, remembered=50)
-    for text in _texts():
+    rng = random.Random(6)
+    signs = ["a", "Bc", "é", "'s", "'", "\n", "\n\n", " ", "  ", "\t", "\0", "#%", "1", "日", "\r\n", "\xa0", ".", "<|endoftext|>"]
+    for text in _texts() + ["".join(rng.choices(signs, k=20)) for _ in range(2_000)]:
         assert np.frombuffer(small.encode([text])[0], "<u4").tolist() == _plain_ids(name, text)
 
 

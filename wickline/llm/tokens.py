@@ -11,17 +11,17 @@ from __future__ import annotations
 import os
 import re
 
-#: Pieces that one worker remembers before it starts again with an empty memory.
-REMEMBERED_PIECES = 1_200_000
+#: Pieces that one worker learns before it forgets those not met since it last forgot some.
+REMEMBERED_PIECES = 700_000
 
-# A space before a letter, digit or sign always starts a new piece. The range
-# leaves out every kind of white space.
-_LEADING_SPACE = re.compile(" (?=[!-~¡-ᙿ])")
-_OTHER_SPACE = re.compile(" (?![!-~¡-ᙿ])")
+# A space or line feed before a letter, digit or sign always starts a new piece.
+# The range leaves out every kind of white space.
+_LEADING_SPACE = re.compile(" (?=[!-~¡-ᙿ])|(?=\n[!-~¡-ᙿ])")
+_OTHER_SPACE = re.compile("[ \n](?![!-~¡-ᙿ])")
 
-# Words of Western European letters, with what often follows them. Tokenizers
-# split such a word from the signs after it, and byte-level alphabets are fixed.
-_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A word of Western European letters, the mark or line feed before it, and the
+# signs after it. Tokenizers split all three, and byte-level alphabets are fixed.
+_PLAIN_WORD = re.compile("([\0\n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 _ACCENTED = [chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7)]
 
 
@@ -46,6 +46,7 @@ class PieceEncoder:
         self._leading = spaces == "leading"
         self._remembered = remembered
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._whole = Tokenizer.from_file(path)
         self._whole.encode_special_tokens = True
         # The same model for words that are already in the byte-level alphabet, one space between them.
@@ -58,20 +59,26 @@ class PieceEncoder:
 
     def _pieces(self, text: str) -> list[str]:
         if self._leading:
-            pieces = _LEADING_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+            if _OTHER_SPACE.search(text):
+                pieces = _LEADING_SPACE.split(text)
+            else:
+                pieces = text.replace("\n", " \n").split(" ")
             # No space stands before the first piece; the mark keeps it apart from the same word after one.
             pieces[0] = "\0" + pieces[0]
             return pieces
         return text.replace("\n", " ").split(" ")
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words of plain letters, many in one call."""
+        """Ids of words of plain letters, many in one call; no space stands before a marked word."""
         import numpy as np
 
         found: list[bytes] = []
-        for start in range(0, len(words), 256):
-            some = words[start:start + 256]
-            joined = " ".join([self._space + word for word in some]).translate(self._letters)
+        for start in range(0, len(words), 64):
+            some = words[start:start + 64]
+            joined = " " + " ".join(some)
+            if not joined.isascii():
+                joined = joined.translate(self._letters)
+            joined = joined.replace(" ", " " + self._space).replace(self._space + "\0", "")
             encoding = self._words.encode(joined, add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4").tobytes()
             ends = np.searchsorted(np.array(encoding.word_ids), np.arange(len(some) + 1)) * 4
@@ -84,41 +91,51 @@ class PieceEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self._whole.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces that are new to this worker; words apart from the signs after them."""
+        """Encode pieces that are new to this worker; words apart from the signs around them."""
         known, fold = self._ids, not self._leading
-        stems, ended, other = {}, [], []
+        stems, joined, other = {}, [], []
         for piece in pieces:
-            word = piece.rstrip(".,!")
-            if _PLAIN_WORD.fullmatch(word):
-                stem = word.lower() if fold else word
-                if stem not in known:
-                    stems[stem] = None
-                if stem is not piece:
-                    ended.append((piece, stem, piece[len(word):]))
-            else:
+            plain = _PLAIN_WORD.fullmatch(piece)
+            if plain is None or fold and plain[1]:
                 other.append(piece)
+                continue
+            before, stem, after = plain.groups()
+            if fold:
+                stem = stem.lower()
+            elif before:
+                stem = "\0" + stem
+            if stem not in known:
+                stems[stem] = None
+            if stem != piece:
+                joined.append((piece, before.strip("\0"), stem, after))
         known.update(zip(stems, self._encode_words(list(stems))))
-        signs = {sign for _, _, sign in ended}
-        after = dict(zip(signs, self._encode_whole(list(signs))))
-        for piece, stem, sign in ended:
-            known[piece] = known[stem] + after[sign]
+        signs = list({sign for _, before, _, after in joined for sign in (before, after)})
+        around = dict(zip(signs, self._encode_whole(signs)))
+        for piece, before, stem, after in joined:
+            known[piece] = around[before] + known[stem] + around[after]
         if other:
-            texts = [p[1:] if p.startswith("\0") else " " + p for p in other] if self._leading else other
+            texts = [p[1:] if p[:1] == "\0" else p if p[:1] == "\n" else " " + p for p in other] if self._leading else other
             known.update(zip(other, self._encode_whole(texts)))
 
+    def _recall(self, pieces: set[str]) -> None:
+        """Make sure that all of the pieces are known, and forget old ones if there are too many."""
+        if len(self._ids) + len(pieces) > self._remembered:
+            self._older, self._ids = self._ids, {}
+        older = self._older
+        met = pieces & older.keys()
+        self._ids.update((piece, older[piece]) for piece in met)
+        self._learn(pieces - met)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        known, found = self._ids, []
+        found = []
         for text in texts:
             pieces = self._pieces(text) if text else []
-            ids = list(map(known.get, pieces))
+            ids = list(map(self._ids.get, pieces))
             if None in ids:
-                missing = {piece for piece, got in zip(pieces, ids) if got is None}
-                if len(known) + len(missing) > self._remembered:
-                    known.clear()
-                    missing = set(pieces)
-                self._learn(missing)
-                ids = [known[piece] for piece in pieces]
+                self._recall({piece for piece, got in zip(pieces, ids) if got is None})
+                known = self._ids
+                ids = [known[piece] if got is None else got for piece, got in zip(pieces, ids)]
             found.append(b"".join(ids))
         return found
 
