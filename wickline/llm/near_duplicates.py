@@ -26,7 +26,7 @@ from ..plans.workspace import stage
 from .batches import slices
 from .components import connected_components
 from .shingles import mixed, shingle_sets
-from .signature_tree import link_similar
+from .signature_tree import Groups, link_similar
 
 #: Keys of a set and min-hashes in each: 0.8 alike, two sets miss each other with (1 - 0.8^4)^40.
 KEYS, HASHES = 40, 4
@@ -121,7 +121,14 @@ def _links(cells: DataFrame, percent: int) -> DataFrame:
             rows = [held[place] for place in known.values()]
             sets = [np.frombuffer(tokens, np.uint64) for _, tokens, _, _ in rows]
             links = link_similar(sets, percent, [group for *_, group, _ in rows], [first for *_, first in rows])
-            pairs = [(rows[a][0], rows[b][0]) for a, b in links]
+            groups = Groups(len(rows))
+            for a, b in links:
+                groups.join(a, b)
+            # Every linked set is linked to the least of its group here, which leaves no long paths to follow.
+            pairs = []
+            for group in groups.linked():
+                keys = sorted(rows[place][0] for place in group)
+                pairs += [(key, keys[0]) for key in keys[1:]]
             return pa.RecordBatch.from_pydict({
                 "one": pa.array([a for a, _ in pairs], pa.int64()), "other": pa.array([b for _, b in pairs], pa.int64()),
             })

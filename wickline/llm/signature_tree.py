@@ -41,6 +41,10 @@ class Groups:
         self.of[moved] = a
         self._members[a] += moved
 
+    def linked(self) -> list[list[int]]:
+        """The groups of two or more sets."""
+        return [members for members in self._members.values() if len(members) > 1]
+
 
 class _Level:
     """One level of the tree: what each node knows of the sets below it."""
