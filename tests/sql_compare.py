@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["kline_archive", "poll_responses", "payload_archive", "feed_files"]
+TABLES = ["kline_archive", "kline_archive_2024", "poll_responses", "payload_archive", "feed_files"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
