@@ -86,7 +86,8 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")
     )
     table = np.zeros(FILTER_BITS // 32, "<u4")
-    for row in words.toLocalIterator():
+    # Read from a stored table, it comes in a few parts instead of one job for each shuffle partition.
+    for row in stage(words, "needed-sets").toLocalIterator():
         table[row["word"]] = row["bits"]
     needed = docs.sparkSession.sparkContext.broadcast(table)
 
