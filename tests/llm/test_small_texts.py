@@ -4,6 +4,7 @@ import functools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -155,6 +156,27 @@ def test_near_duplicates_match_all_pairs(spark, block_sets):
         assert near_duplicates.keep_one_of_each(twice).count() == len(set(group))
 
 
+def test_copies_of_a_set_do_not_pile_up(spark):
+    # Made-up copies: without ids, with one id for all, and with ids of their own.
+    text = "one two three four five six seven"
+    rows = [(None, text)] * 300 + [(7, text)] * 300 + [(i, text) for i in range(300)] + [(900, "one two three four five six")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    wanted = near_duplicates._signed(table).groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    assert near_duplicates._sets(table, wanted).count() <= 2 * 2
+    assert near_duplicates._sets(table.filter("doc_id is null"), wanted.withColumn("first_id", F.lit(None).cast("long"))).count() <= 2
+    found = near_duplicates.near_duplicates(table).collect()
+    assert len(found) == 901 and {row["component_id"] for row in found} == {0, 900}
+
+
+def test_a_cell_holds_only_its_distinct_sets():
+    copies = ((cell, key, bytes(100_000)) for cell in (1, 2) for key in [5] * 1_000 + [6])
+    tracemalloc.start()
+    cells = [[key for key, _ in sets] for sets in near_duplicates._distinct_sets(copies)]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cells == [[5, 6], [5, 6]] and most < 2_000_000
+
+
 def test_fingerprints_show_where_a_text_was_edited():
     text = "".join(f"Sentence number {i} stands here. " for i in range(40))
     other = text.replace("number 17", "number seventeen")

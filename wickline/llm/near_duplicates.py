@@ -14,7 +14,7 @@ is compared with all its blocks in a second step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -36,6 +36,8 @@ BLOCK_SETS, BLOCK_TOKENS = 2_000, 2_000_000
 BROADCAST_IDS = 2_000_000
 #: Bits of the table that says which texts' sets are needed. It has a fixed size.
 FILTER_BITS = 1 << 26
+#: The most keys of sent sets that a task remembers, to send copies once.
+REMEMBERED_SETS = 500_000
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 1 << 63, (KEYS * HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,8 +80,10 @@ def _signed(docs: DataFrame) -> DataFrame:
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (``set_key``, ``first_id``) with the tokens of each set, read from the texts again.
 
-    A bitmap of fixed size tells each task which of its texts to send. A few
-    texts too many pass it, and the join drops them.
+    A bitmap of fixed size tells each task which of its texts to send. Texts
+    that pass it by chance are dropped by the join, unless they are copies of a
+    wanted set. A task sends a set once, so of copies, rows with a repeated id
+    and rows without one there are about as many left as tasks.
     """
     bit = F.col("set_key").bitwiseXOR(F.coalesce("first_id", F.lit(0))).bitwiseAND(F.lit(FILTER_BITS - 1))
     words = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("word")).agg(
@@ -94,13 +98,17 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def send(batches) -> Iterator:
         import pyarrow as pa
 
+        sent = set()
         for batch in slices(batches):
             rows = []
             for doc_id, tokens in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"].to_pylist())):
                 key = _set_key(tokens)
-                if key is not None:
+                if key is not None and key not in sent:
                     place = (key ^ (doc_id or 0)) & (FILTER_BITS - 1)
                     if needed.value[place >> 5] >> (place & 31) & 1:
+                        if len(sent) >= REMEMBERED_SETS:
+                            sent.clear()
+                        sent.add(key)
                         rows.append((key, tokens.tobytes()))
             yield pa.RecordBatch.from_pydict({
                 "set_key": pa.array([key for key, _ in rows], pa.int64()),
@@ -110,6 +118,22 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return wanted.join(docs.mapInArrow(send, "set_key long, tokens binary"), "set_key")
 
 
+def _distinct_sets(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """The sets of each cell, from rows of cell, set key and whatever belongs to the set, sorted by cell.
+
+    Copies of a set are dropped as they come, so no more than the distinct sets of one cell are held.
+    """
+    at, held = None, {}
+    for where, key, *rest in rows:
+        if where != at:
+            if held:
+                yield [(key, *values) for key, values in held.items()]
+            at, held = where, {}
+        held.setdefault(key, rest)
+    if held:
+        yield [(key, *values) for key, values in held.items()]
+
+
 def _links(cells: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets of each cell (``family``, ``block``, ``other_block``)."""
     cell = ["family", "block", "other_block"]
@@ -117,9 +141,7 @@ def _links(cells: DataFrame, percent: int) -> DataFrame:
     def link(batches) -> Iterator:
         import pyarrow as pa
 
-        def found() -> pa.RecordBatch:
-            known = {key: place for place, (key, *_) in enumerate(held)}
-            rows = [held[place] for place in known.values()]
+        def found(rows: list[tuple]) -> pa.RecordBatch:
             sets = [np.frombuffer(tokens, np.uint64) for _, tokens, _, _ in rows]
             links = link_similar(sets, percent, [group for *_, group, _ in rows], [first for *_, first in rows])
             groups = Groups(len(rows))
@@ -134,17 +156,15 @@ def _links(cells: DataFrame, percent: int) -> DataFrame:
                 "one": pa.array([a for a, _ in pairs], pa.int64()), "other": pa.array([b for _, b in pairs], pa.int64()),
             })
 
-        at, held = None, []
-        for batch in slices(batches):
-            columns = [batch[name].to_pylist() for name in (*cell, "set_key", "tokens", "group", "first")]
-            for *where, key, tokens, group, first in zip(*columns):
-                if where != at:
-                    if len(held) > 1:
-                        yield found()
-                    at, held = where, []
-                held.append((key, tokens, group, first))
-        if len(held) > 1:
-            yield found()
+        def read() -> Iterator[tuple]:
+            for batch in slices(batches):
+                columns = [batch[name].to_pylist() for name in (*cell, "set_key", "tokens", "group", "first")]
+                for *where, key, tokens, group, first in zip(*columns):
+                    yield where, key, tokens, group, first
+
+        for rows in _distinct_sets(read()):
+            if len(rows) > 1:
+                yield found(rows)
 
     return (
         cells.select(*cell, "set_key", "tokens", "group", "first")
