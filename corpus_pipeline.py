@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat small sources up to twice, and store the documents in the order of the mixture."""
     mixed = mixing.mix_sources(docs, max_repeats=2.0)
-    return mixed.repartitionByRange("mix_block", "mix_order").select(docs.columns)
+    return mixed.repartitionByRange("mix_block", "mix_order").sortWithinPartitions("mix_block", "mix_order").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

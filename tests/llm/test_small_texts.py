@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wickline.llm import (
     fingerprints, language, mixing, near_duplicates, packing, quality, secrets, sharding, token_store, tokens, toxicity,
 )
@@ -118,6 +119,15 @@ def test_mixture_keeps_every_row_and_repeats_small_sources(spark):
     assert 3_600 <= found["big"][0] < 3_600 * 1.6 and 399 < found["small"][0] < 399 * 3
 
 
+def test_mixture_is_stored_in_its_order(spark):
+    rows = spark.range(2_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 1_500, "big").otherwise("small").alias("source"), F.lit("one two").alias("text")
+    )
+    ordered = mixing.mix_sources(rows, max_repeats=2.0).orderBy("mix_block", "mix_order").collect()
+    stored = corpus_pipeline.mix_sources(spark, rows, "").collect()
+    assert [row["doc_id"] for row in stored] == [row["doc_id"] for row in ordered]
+
+
 def test_quality_counts_match_a_plain_reading(docs):
     for row in quality.quality_ledger(docs).collect():
         text = row["text"] or ""
