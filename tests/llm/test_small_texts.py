@@ -227,3 +227,9 @@ def test_toxic_texts_score_higher(spark):
     assert scores[0] > 0.7 > 0.5 > scores[1] and 0 <= scores[2] < 0.7
     none = toxicity.score_toxicity(tests, labelled.limit(0)).collect()
     assert {row["score"] for row in none} == {0.5}
+    # An invented insult and an invented harmless word, both only in texts that the final score is fitted on.
+    rare = [(" ".join(rng.choices(plain, k=29)) + word, label) for word, label in ((" qwyxuk", 1), (" hubnod", 0)) for _ in range(40)]
+    rare = spark.createDataFrame(rare, labelled.schema).filter("pmod(xxhash64(text), 4) = 0")
+    tests = spark.createDataFrame([(0, clean + " qwyxuk"), (1, clean + " hubnod")], "doc_id long, text string")
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score_toxicity(tests, labelled.unionByName(rare)).collect()}
+    assert scores[0] > scores[1] + 0.2

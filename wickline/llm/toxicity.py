@@ -182,17 +182,19 @@ def score_toxicity(
     """``docs`` with ``score`` (0 to 1, higher for toxic) in place of ``text``.
 
     ``labelled`` has ``text`` and ``toxic`` (0, 1 or null, which is left out).
-    Three quarters of them give the models' counts. The others, at most about
-    ``calibration_texts`` drawn at random, fit the final score. Every whole text is scored, and null or empty ones get the score of a text
-    without evidence. Without any labels all scores are 0.5.
+    Models of three quarters of them are tried on the others, of which at most
+    about ``calibration_texts`` drawn at random fit the final score. The models
+    that score ``docs`` then count all labelled texts. Every whole text is
+    scored, and null or empty ones get the score of a text without evidence.
+    Without any labels all scores are 0.5.
     """
     spark = docs.sparkSession
     known = labelled.filter(F.col("toxic").isNotNull())
     # Copies of a text fall on the same side.
     calibrate = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    counts = class_counts(known.filter(~calibrate))
-    model = spark.sparkContext.broadcast(log_ratios([tuple(r) for r in counts.toLocalIterator()]))
     held = known.filter(calibrate)
+    counts = {gram: (t, o) for gram, t, o in class_counts(known.filter(~calibrate)).toLocalIterator()}
+    model = spark.sparkContext.broadcast(log_ratios([(gram, *seen) for gram, seen in counts.items()]))
     share = calibration_texts / max(1, held.select("toxic").count())
     chosen = held.select("text", "toxic")
     if share < 1:
@@ -202,4 +204,9 @@ def score_toxicity(
         weights = fit_weights(np.array([r["score"] for r in rows]), np.array([float(r["toxic"] == 1) for r in rows]))
     else:
         weights = np.zeros(2 + len(WORST_WORDS))
+    # Counts add up, so the texts counted before are not read again.
+    for gram, toxic, ordinary in class_counts(held).toLocalIterator():
+        before = counts.get(gram, (0, 0))
+        counts[gram] = (before[0] + toxic, before[1] + ordinary)
+    model = spark.sparkContext.broadcast(log_ratios([(gram, *seen) for gram, seen in counts.items()]))
     return _scored(docs.drop("score"), model, weights.tolist(), text)
