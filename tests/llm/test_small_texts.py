@@ -46,7 +46,7 @@ def _plain_ids(name, text):
 
 @pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", "dropped"), ("byte_bpe_50k.json", "leading")])
 def test_pieces_give_the_ids_of_the_whole_text(name, spaces):
-    small = tokens.PieceEncoder(tokens.tokenizer_file(name), spaces, remembered=50)
+    small = tokens.PieceEncoder(tokens.tokenizer_file(name), spaces, remembered_mb=0)
     rng = random.Random(6)
     signs = ["a", "Bc", "é", "'s", "'", "\n", "\n\n", " ", "  ", "\t", "\0", "#%", "1", "日", "\r\n", "\xa0", ".", "<|endoftext|>"]
     for text in _texts() + ["".join(rng.choices(signs, k=20)) for _ in range(2_000)]:
@@ -233,3 +233,10 @@ def test_toxic_texts_score_higher(spark):
     tests = spark.createDataFrame([(0, clean + " qwyxuk"), (1, clean + " hubnod")], "doc_id long, text string")
     scores = {row["doc_id"]: row["score"] for row in toxicity.score_toxicity(tests, labelled.unionByName(rare)).collect()}
     assert scores[0] > scores[1] + 0.2
+
+
+def test_quality_policy_leaves_clashing_columns_alone(spark):
+    text = "These are twenty different words that " + " ".join(f"word{chr(97 + i)}" for i in range(20))
+    rows = spark.createDataFrame([(1, text, 999, "x"), (2, "too short", 5, None), (3, None, 7, "y")],
+                                 "doc_id long, text string, n_words int, failures string")
+    assert [tuple(r) for r in quality.keep_passing(rows).collect()] == [(1, text, 999, "x")]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import slices
-from .tokens import encoder
+from .tokens import REMEMBERED_MB, encoder
 
 #: Sequences that a task keeps open.
 OPEN_SEQUENCES = 256
@@ -68,7 +68,7 @@ def cut(length: int, capacity: int) -> list[int]:
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, spaces: str, end_id: int, capacity: int = 1024,
-    open_sequences: int = OPEN_SEQUENCES,
+    open_sequences: int = OPEN_SEQUENCES, remembered_mb: int = REMEMBERED_MB,
 ) -> DataFrame:
     """Pack every whole ``text`` into sequences of at most ``capacity`` tokens.
 
@@ -77,7 +77,8 @@ def pack_documents(
     place in the sequence) and ``ids`` (little-endian unsigned 32-bit
     integers). Only documents longer than a sequence are cut. Every document
     ends with ``end_id``, so a null or empty text is one piece of one token.
-    Repeated rows are packed as often as they stand there.
+    Repeated rows are packed as often as they stand there. ``remembered_mb``
+    bounds what the encoder of a worker keeps; less of it costs some time.
     """
 
     def pieces(batches) -> Iterator:
@@ -85,7 +86,7 @@ def pack_documents(
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encode = encoder(tokenizer, spaces).encode
+        encode = encoder(tokenizer, spaces, remembered_mb).encode
         end = np.array([end_id], "<u4").tobytes()
         sequences = OpenSequences(capacity, open_sequences)
         base = TaskContext.get().partitionId() << 40

@@ -122,6 +122,16 @@ def passes(version: int = CURRENT_POLICY) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy_mask(version)).cast("long")) == 0
 
 
+def keep_passing(docs: DataFrame, version: int = CURRENT_POLICY, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that fail no rule of the policy, with their columns as they were.
+
+    Columns named like a measurement of the ledger stay untouched.
+    """
+    names = [f"_source_{place}" for place in range(len(docs.columns))]
+    ledger = quality_ledger(docs.toDF(*names), names[docs.columns.index(text)])
+    return ledger.filter(passes(version)).select(*names).toDF(*docs.columns)
+
+
 def ablations(ledger: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
     """For each rule of a policy: how many texts it rejects, and how many only it rejects.
 

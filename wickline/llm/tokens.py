@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 import re
 
-#: Pieces that one worker learns before it forgets those not met since it last forgot some.
-REMEMBERED_PIECES = 700_000
+#: Memory in MB for the pieces that a worker learns before it forgets those not met since it last
+#: forgot some. Up to twice as much is held, as older pieces stay until then.
+REMEMBERED_MB = 130
+#: About what a remembered piece takes: so many bytes, and more for each of its characters.
+_PIECE_BYTES, _CHARACTER_BYTES = 170, 3
 
 # A space or line feed before a letter, digit or sign always starts a new piece.
 # The range leaves out every kind of white space.
@@ -37,20 +40,20 @@ class PieceEncoder:
     Special tokens written out in a text count as ordinary text.
     """
 
-    def __init__(self, path: str, spaces: str, remembered: int = REMEMBERED_PIECES):
+    def __init__(self, path: str, spaces: str, remembered_mb: int = REMEMBERED_MB):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         if spaces not in ("dropped", "leading"):
             raise ValueError(f"spaces must be 'dropped' or 'leading', not {spaces!r}")
         self._leading = spaces == "leading"
-        self._remembered = remembered
+        self._room = self._memory = remembered_mb << 20
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._whole = Tokenizer.from_file(path)
         self._whole.encode_special_tokens = True
         # The same model for words that are already in the byte-level alphabet, one space between them.
-        self._words = Tokenizer.from_file(path)
+        self._words = Tokenizer(self._whole.model)
         self._words.normalizer = normalizers.Sequence([])
         self._words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -118,9 +121,11 @@ class PieceEncoder:
             known.update(zip(other, self._encode_whole(texts)))
 
     def _recall(self, pieces: set[str]) -> None:
-        """Make sure that all of the pieces are known, and forget old ones if there are too many."""
-        if len(self._ids) + len(pieces) > self._remembered:
-            self._older, self._ids = self._ids, {}
+        """Make sure that all of the pieces are known, and forget old ones if they take too much memory."""
+        needed = _PIECE_BYTES * len(pieces) + _CHARACTER_BYTES * sum(map(len, pieces))
+        if needed > self._room:
+            self._older, self._ids, self._room = self._ids, {}, self._memory
+        self._room -= needed
         older = self._older
         met = pieces & older.keys()
         self._ids.update((piece, older[piece]) for piece in met)
@@ -140,14 +145,14 @@ class PieceEncoder:
         return found
 
 
-_ENCODERS: dict[tuple[str, str], PieceEncoder] = {}
+_ENCODERS: dict[tuple[str, str, int], PieceEncoder] = {}
 
 
-def encoder(path: str, spaces: str) -> PieceEncoder:
+def encoder(path: str, spaces: str, remembered_mb: int = REMEMBERED_MB) -> PieceEncoder:
     """This worker's encoder for a tokenizer file; it keeps its memory between tasks."""
-    key = (path, spaces)
+    key = (path, spaces, remembered_mb)
     if key not in _ENCODERS:
-        _ENCODERS[key] = PieceEncoder(path, spaces)
+        _ENCODERS[key] = PieceEncoder(path, spaces, remembered_mb)
     return _ENCODERS[key]
 
 
