@@ -18,7 +18,7 @@ from wickline.sources.files import read_table
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that fail the current quality policy."""
-    return quality.quality_ledger(docs).filter(quality.passes()).select(docs.columns)
+    return quality.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the texts into sequences of 1024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), "leading", end_id=2)
+    """Pack the texts into sequences of 1024 tokens.
+
+    The workers have served the earlier stages too, so the encoder gets less memory than by itself.
+    """
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), "leading", end_id=2, remembered_mb=50)
 
 
 STAGES = [
