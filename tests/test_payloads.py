@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.names import fetch_stamp, symbol_from_archive_name, symbol_from_feed_name
 from wickline.functions.payloads import decode_payloads, payload_checks, reject_reason
-from wickline.operators.ingest import unwrap_responses
+from wickline.operators.ingest import accepted_candles, unwrap_responses, with_reject_reason
+from wickline.operators.quality import response_status_counts
 
 # A valid payload as the exchange sends it (values made up for the test).
 VALID = [1735689600000000, "100", "102", "99", "101", "10", 1735689659999999, "1005", 4, "6", "603", "0"]
@@ -156,3 +157,29 @@ def test_epoch_units(spark):
     assert rows[1]["a"] is None and rows[1]["b"] is None
     with pytest.raises(ValueError):
         epoch_to_timestamp("us", unit="s")
+
+
+def _parser_calls(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+
+def test_each_text_is_parsed_once(spark):
+    responses = spark.createDataFrame([], "response_id long, symbol string, fetched_at timestamp, status int, body string")
+    payloads = responses.select("response_id", "symbol", "fetched_at", F.col("body").alias("payload"))
+    assert _parser_calls(decode_payloads(payloads)) == 1
+    assert _parser_calls(payload_checks(payloads)) == 1
+    assert _parser_calls(accepted_candles(with_reject_reason(payloads), keep=("symbol",))) == 1
+    # A response has three texts: the body, its first element as rendered, and that element as sent.
+    checked = with_reject_reason(unwrap_responses(responses, parsed=True))
+    assert _parser_calls(accepted_candles(checked, keep=("symbol",))) == 3
+    assert _parser_calls(response_status_counts(responses)) == 1
+
+
+@pytest.mark.parametrize("text, value", [
+    ('"1.5"', 1.5), ('" 2e3\\n"', 2000.0), ("7", 7.0), ('"NaN"', float("nan")),
+    ('"10d"', None), ('"0x1p3"', None), ('"Infinity"', None), ('"-NaN"', None), ('"."', None), ('"1 2"', None), ('""', None),
+])
+def test_only_decimal_numbers_become_doubles(spark, text, value):
+    payload = f"[1, {text}, 1, 1, 1, 1, 1, 1, 1, 1, 1, 0]"
+    found = decode_payloads(spark.createDataFrame([(payload,)], "payload string")).first()["open"]
+    assert found == value or (value is not None and value != value and found != found)

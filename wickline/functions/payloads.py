@@ -22,7 +22,7 @@ reason, and a valid payload gets NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import CANDLE_FIELDS, INTEGER_FIELDS
@@ -40,14 +40,36 @@ REJECT_REASONS = (
 
 EXPECTED_FIELD_COUNT = 12
 
-# A decimal number or NaN, with white space around it.
-DECIMAL_NUMBER = r"^\s*(NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
+WHITE_SPACE = " \t\n\x0b\f\r"
+# The characters of decimal numbers and of the white space around them.
+DECIMAL_CHARACTERS = "0123456789+-.eE" + WHITE_SPACE
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with new columns that later steps read but never compute again.
+
+    Neighbouring projections and filters are merged when a plan is optimized,
+    which copies a column's expression to every place that uses it. A parser
+    call would so be copied once for each decoded field, and again for each use
+    of that field. The output of a generator is not copied.
+    """
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.drop(*columns).select("*", F.inline(F.array(row)))
+
+
+#: Column with a payload's parsed array, added by :func:`with_parsed`.
+PARSED = "_parsed"
+
+
+def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add :data:`PARSED`, each payload's array of element texts, unless it is there already."""
+    return df if PARSED in df.columns else computed_once(df, **{PARSED: parse_array(payload)})
+
+
 def parse_array(payload: Column | str) -> Column:
     """``array<string>`` of raw element texts, or NULL when not a JSON array.
 
@@ -57,7 +79,9 @@ def parse_array(payload: Column | str) -> Column:
     wrapped = F.concat(F.lit("["), _col(payload), F.lit(",[]]"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(wrapped, "array<array<string>>", strict)
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    # As the one element of an array, the parser's result is named once and tested there.
+    whole = F.filter(F.array(parsed), lambda found: F.size(found) == 2)
+    return F.get(F.get(whole, 0), 0)
 
 
 def decode_element(arr: Column, position: int) -> Column:
@@ -68,8 +92,10 @@ def decode_element(arr: Column, position: int) -> Column:
         return element
     if name in INTEGER_FIELDS:
         return element.try_cast("bigint")
-    # The cast alone would also take "10d" and "0x1p3".
-    return F.when(element.rlike(DECIMAL_NUMBER), element.try_cast("double"))
+    # The cast alone would also take "10d", "0x1p3", "Infinity" and "-NaN".
+    decimal = F.translate(element, DECIMAL_CHARACTERS, "") == ""
+    not_a_number = F.btrim(element, F.lit(WHITE_SPACE)) == "NaN"
+    return F.when(decimal | not_a_number, element.try_cast("double"))
 
 
 def fields_of_array(arr: Column) -> dict[str, Column]:
@@ -77,15 +103,10 @@ def fields_of_array(arr: Column) -> dict[str, Column]:
     return {name: decode_element(arr, i) for i, name in enumerate(CANDLE_FIELDS)}
 
 
-def decoded_fields(payload: Column | str) -> dict[str, Column]:
-    """Column expressions for the twelve named fields of a payload."""
-    return fields_of_array(parse_array(payload))
-
-
-def decode_payloads(df, payload: str = "payload", keep=()):
+def decode_payloads(df: DataFrame, payload: str = "payload", keep=()) -> DataFrame:
     """Named, typed candle fields of each payload, after the ``keep`` columns."""
-    fields = decoded_fields(payload)
-    return df.select(*keep, *[fields[name].alias(name) for name in CANDLE_FIELDS])
+    fields = fields_of_array(F.col(PARSED))
+    return with_parsed(df, payload).select(*keep, *[fields[name].alias(name) for name in CANDLE_FIELDS])
 
 
 # --- individual checks ---------------------------------------------------
@@ -129,9 +150,12 @@ def reject_reason(payload: Column | str) -> Column:
     return reject_reason_of_array(parse_array(payload))
 
 
-def reject_reason_of_array(arr: Column) -> Column:
-    """First failed check of a parsed payload array (NULL array: not JSON)."""
-    f = fields_of_array(arr)
+def reject_reason_of_array(arr: Column, fields: dict[str, Column] | None = None) -> Column:
+    """First failed check of a parsed payload array (NULL array: not JSON).
+
+    ``fields`` are the array's decoded fields, where they are there already.
+    """
+    f = fields or fields_of_array(arr)
     any_undecoded = F.lit(False)
     for name in CANDLE_FIELDS[:11]:
         any_undecoded = any_undecoded | f[name].isNull()
@@ -147,11 +171,11 @@ def reject_reason_of_array(arr: Column) -> Column:
     )
 
 
-def payload_checks(df, payload: str = "payload", keep=()):
+def payload_checks(df: DataFrame, payload: str = "payload", keep=()) -> DataFrame:
     """One boolean column per check, each judged alone, after the ``keep`` columns."""
-    arr = parse_array(payload)
-    f = {name: decode_element(arr, i) for i, name in enumerate(CANDLE_FIELDS)}
-    return df.select(
+    arr = F.col(PARSED)
+    f = fields_of_array(arr)
+    return with_parsed(df, payload).select(
         *keep,
         check_field_count(arr).alias("field_count"),
         check_field_types(arr).alias("field_types"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payloads import parse_array
+from ..functions.payloads import computed_once, parse_array
 from .ingest import HTTP_OK
 
 
@@ -14,9 +14,10 @@ def response_status_counts(responses: DataFrame) -> DataFrame:
 
     Status NULL is the group of requests that got no response.
     """
-    body = parse_array("body")
-    yielded = (F.col("status") == HTTP_OK) & (F.size(body) >= 1)
-    return responses.groupBy("symbol", "status").agg(
+    good_body = F.when(F.col("status") == HTTP_OK, F.col("body"))
+    opened = computed_once(responses.select("symbol", "status", "body"), _elements=parse_array(good_body))
+    yielded = F.size("_elements") >= 1
+    return opened.groupBy("symbol", "status").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.coalesce(yielded, F.lit(False))).alias("payloads"),
     )

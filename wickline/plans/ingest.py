@@ -85,7 +85,7 @@ def ingest_responses(responses: DataFrame, layout: IngestLayout, batch_id: int)
     checks that follow read them without parsing the response bodies or the
     archive again. The archive is always written before anything is checked.
     """
-    payloads = unwrap_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    payloads = unwrap_responses(responses, parsed=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_payload_archive(
             payloads.select("symbol", "fetched_at", "payload", "response_id"),

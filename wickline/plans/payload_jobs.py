@@ -92,7 +92,7 @@ def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | No
 
     The merge writes a new version of the table, which is what is returned.
     """
-    checked = with_reject_reason(unwrap(responses(spark, tables_dir)))
+    checked = with_reject_reason(unwrap(responses(spark, tables_dir), parsed=True))
     incoming = accepted_candles(checked, keep=("response_id", "symbol", "fetched_at")).select(
         "symbol",
         epoch_to_timestamp("open_time").alias("open_time"),
