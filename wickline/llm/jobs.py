@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ..operators.detection import broadcast_if_bounded
 from ..plans.workspace import fresh_dir, stage
 from ..sources.files import read_table
-from . import language, mixing, near_duplicates, packing, quality, secrets, sharding, token_store, toxicity
+from . import (
+    alignment, embeddings, language, manifest, mixing, near_duplicates, packing, quality, secrets, sharding, token_store, toxicity,
+)
 from .tokens import tokenizer_file
 
 #: The most labels that are broadcast, at 16 bytes each.
@@ -116,3 +118,35 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each text's group of near duplicates."""
     return near_duplicates.near_duplicates(_documents(spark, tables_dir))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut each text, and how well its linked tokens agree with those of all texts."""
+    found = alignment.align_corpus(
+        _documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True
+    )
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof in the dataset's hash tree, and a check of a copy that may have lost its line feeds.
+
+    The copy of every document whose id has an even checksum lacks them.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+
+    def digest(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    without = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(without).alias("copy"))
+    proven = manifest.build_manifest(rows, "source", "doc_id")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.fold(F.col("copy"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's near copies among those of the same label: how many, their group, and whether it is kept."""
+    return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"))
