@@ -38,3 +38,9 @@ def test_constant_market_has_no_correlation(spark):
     rows = [(s, _at(m), r) for m in range(5) for s, r in [("A", 0.1 * m), ("B", 0.1), ("C", None)]] + [("D", _at(9), 0.5)]
     found = market.comovement(spark.createDataFrame(rows, "symbol string, open_time timestamp, returns double"))
     assert {r["symbol"]: tuple(r)[1:] for r in found.collect()} == {"A": (5, None, None), "B": (5, None, 0.0)}
+
+
+def test_equal_market_means_of_different_numbers_of_symbols_are_equal(spark):
+    rows = [("A", _at(0), 0.2), ("B", _at(0), 0.1), ("A", _at(1), 0.3), *((s, _at(1), 0.1) for s in "BCD")]
+    found = market.comovement(spark.createDataFrame(rows, "symbol string, open_time timestamp, returns double"))
+    assert [tuple(r)[1:] for r in found.collect() if r["symbol"] == "A"] == [(2, None, None)]

@@ -33,3 +33,14 @@ def epoch_to_timestamp(epoch: Column | str, unit: str = MICROSECONDS) -> Column:
 def with_timestamps(df, unit: str = MICROSECONDS, columns=("open_time", "close_time")):
     """Replace epoch columns of a candle DataFrame by timestamps, in place."""
     return df.withColumns({c: epoch_to_timestamp(c, unit) for c in columns})
+
+
+# Milliseconds from 2001 to 2286; microseconds of any year since 1970 but its first weeks are larger.
+MILLIS_FLOOR, MILLIS_CEILING = 10**12, 10**13
+
+
+def epoch_of_either_unit(c: Column | str) -> Column:
+    """Timestamp of an epoch whose unit shows in its size: milliseconds from 10^12 to below 10^13, else microseconds."""
+    epoch = F.col(c) if isinstance(c, str) else c
+    millis = (epoch >= MILLIS_FLOOR) & (epoch < MILLIS_CEILING)
+    return F.timestamp_micros(F.when(millis, epoch * 1000).otherwise(epoch))

@@ -11,10 +11,10 @@ line collapses inside each input task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.epochs import MICROSECONDS, epoch_to_timestamp
+from ..functions.epochs import MICROSECONDS, MILLIS_CEILING, MILLIS_FLOOR, epoch_to_timestamp
 from ..functions.names import symbol_from_archive_name
 from ..schema import CANDLE_COLUMNS, DATA_FIELDS
 from .sequence import DEFAULT_BLOCK_ROWS, day_bucket, over_series
@@ -114,11 +114,8 @@ def symbol_coverage(scanned: DataFrame, candles: DataFrame) -> DataFrame:
     )
 
 
-# Epoch magnitudes: microseconds since 2001 are >= 1e15, milliseconds since
-# 2001 are >= 1e12 and milliseconds before 2286 are < 1e13.
+# Microseconds since 2001 are at least this large.
 MICROS_FLOOR = 10**15
-MILLIS_FLOOR = 10**12
-MILLIS_CEILING = 10**13
 
 
 def epoch_unit_audit(raw: DataFrame) -> DataFrame:
@@ -141,21 +138,19 @@ def epoch_unit_audit(raw: DataFrame) -> DataFrame:
     return stats.withColumn("unit", unit)
 
 
-def validate_history_rows(raw: DataFrame) -> DataFrame:
-    """History rows failing the feed's candle checks, with the first failed reason.
+def row_reject_reason(symbol: Column) -> Column:
+    """First failed check of a row of candle fields, or NULL when valid.
 
-    Reasons in order: ``symbol`` (no symbol in the file name),
-    ``missing_field`` (a NULL among the eleven fields), ``open_time`` (<= 0),
-    ``price_band`` (close outside [low, high] or a NaN among them),
-    ``volume`` (< 0), ``trade_count`` (< 0). Rows with no reason are omitted.
+    Reasons in order: ``symbol`` (none in the file name), ``missing_field`` (a
+    NULL among the eleven fields), ``open_time`` (<= 0), ``price_band`` (close
+    outside [low, high] or a NaN among them), ``volume`` (< 0), ``trade_count`` (< 0).
     """
-    symbol = symbol_from_archive_name("file_name")
     any_null = F.lit(False)
     for name in DATA_FIELDS:
         any_null = any_null | F.col(name).isNull()
     low, close, high = F.col("low"), F.col("close"), F.col("high")
     band_fails = (close < low) | (close > high) | F.isnan(low) | F.isnan(close) | F.isnan(high)
-    reason = (
+    return (
         F.when(symbol.isNull(), F.lit("symbol"))
         .when(any_null, F.lit("missing_field"))
         .when(F.col("open_time") <= 0, F.lit("open_time"))
@@ -163,6 +158,11 @@ def validate_history_rows(raw: DataFrame) -> DataFrame:
         .when(F.col("volume") < 0, F.lit("volume"))
         .when(F.col("trade_count") < 0, F.lit("trade_count"))
     )
+
+
+def validate_history_rows(raw: DataFrame) -> DataFrame:
+    """History rows failing the feed's candle checks, with the first reason (see :func:`row_reject_reason`)."""
+    reason = row_reject_reason(symbol_from_archive_name("file_name"))
     return (
         raw.select("file_name", "open_time", reason.alias("reject_reason"))
         .where(F.col("reject_reason").isNotNull())

@@ -95,7 +95,8 @@ def comovement(metrics: DataFrame) -> DataFrame:
     own = F.col("returns").try_cast("decimal(28, 18)")
     returns = metrics.select("symbol", "open_time", "returns", own.alias("own")).filter("own is not null")
     minutes = returns.groupBy("open_time").agg(F.sum("own").alias("total"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    market = (F.col("total") - F.col("own")).cast("double") / (F.col("n") - 1)
+    # The mean is rounded once, as a decimal, so equal means of different numbers of symbols stay equal.
+    market = ((F.col("total") - F.col("own")) / (F.col("n") - 1).cast("decimal(10, 0)")).cast("double")
     both = returns.join(minutes, "open_time").select("symbol", "returns", market.alias("market"))
     moves = F.min("market") < F.max("market")
     together = F.covar_pop("returns", "market")

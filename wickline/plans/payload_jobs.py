@@ -31,7 +31,9 @@ from ..sources.sinks import (
     write_payload_archive,
 )
 from .ingest import IngestLayout, ingest_responses, read_accepted, validate_and_store
-from .workspace import fresh_dir, use_utc
+from ..sources.daily import merge_by_day
+from ..sources.versions import path_exists
+from .workspace import fresh_dir, stage, use_utc
 
 RESPONSES_TABLE = "poll_responses"
 ARCHIVE_TABLE = "payload_archive"
@@ -90,7 +92,7 @@ def feed_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
 def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the valid polled candles into a candle table; the latest snapshot wins.
 
-    The merge writes a new version of the table, which is what is returned.
+    Only the days that the candles touch are rewritten. Returns the whole table.
     """
     checked = with_reject_reason(unwrap(responses(spark, tables_dir), parsed=True))
     incoming = accepted_candles(checked, keep=("response_id", "symbol", "fetched_at")).select(
@@ -105,14 +107,9 @@ def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | No
 
 
 def merge_into_table(spark: SparkSession, table_dir: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` into the latest version under ``table_dir``; write the next version."""
-    from ..sources.versions import latest_version, version_path
-
-    current = latest_version(spark, table_dir)
-    existing = None if current is None else spark.read.parquet(version_path(table_dir, current))
-    target = version_path(table_dir, 0 if current is None else current + 1)
-    merge_candles(existing, incoming).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*MERGED_COLUMNS)
+    """Merge snapshots into the candle table at ``table_dir``, where only the days they touch are rewritten."""
+    snapshots = stage(merge_candles(None, incoming), "snapshots") if path_exists(spark, table_dir) else incoming
+    return merge_by_day(spark, table_dir, snapshots.select(*MERGED_COLUMNS), merge_candles)
 
 
 # --- stored payloads -----------------------------------------------------
