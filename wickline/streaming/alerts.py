@@ -19,6 +19,7 @@ files not yet committed, and none is read twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass
 
@@ -43,11 +44,13 @@ from ..functions.names import stream_file_symbol
 from ..schema import CANDLE_COLUMNS, CANDLE_FIELDS, FILE_SCHEMA
 from ..sources.files import relative_path, scan_feed
 from ..sources.sinks import read_parquet_or_empty
-from ..sources.versions import latest_version, path_exists, version_path
+from ..sources.versions import latest_version, path_exists, remove_folder, version_path
 
 # Files read per micro-batch and the trigger interval of the feed stream.
 MAX_FILES_PER_TRIGGER = 5
 TRIGGER_INTERVAL = "60 seconds"
+# A file age that no file reaches.
+ANY_AGE = "3650000d"
 
 ALERT_COLUMNS = [
     "batch_id", "symbol", "open_time", "close", "returns", "taker_ratio", "volume", "severity_score",
@@ -62,6 +65,16 @@ ALERT_SCHEMA = StructType(
         StructField("taker_ratio", DoubleType(), True),
         StructField("volume", DoubleType(), True),
         StructField("severity_score", DoubleType(), True),
+        StructField("file_path", StringType(), True),
+        StructField("arrived_at", TimestampType(), True),
+        StructField("batch_id", LongType(), True),
+    ]
+)
+
+SCORED_SCHEMA = StructType(
+    [
+        StructField("file_path", StringType(), True),
+        StructField("severity_score", DoubleType(), True),
         StructField("batch_id", LongType(), True),
     ]
 )
@@ -70,12 +83,13 @@ SUMMARY_SCHEMA = StructType(
     [
         StructField("input_rows", LongType(), True),
         StructField("pumps", LongType(), True),
+        StructField("written_at", TimestampType(), True),
         StructField("batch_id", LongType(), True),
     ]
 )
 
 # Columns of a candle kept as window context between micro-batches.
-CONTEXT_COLUMNS = ["file_path", *CANDLE_COLUMNS]
+CONTEXT_COLUMNS = ["file_path", "arrived_at", *CANDLE_COLUMNS]
 
 
 @dataclass(frozen=True)
@@ -92,6 +106,14 @@ class AlertLayout:
     def summary(self) -> str:
         return f"{self.root}/summary"
 
+    @property
+    def scored(self) -> str:
+        return f"{self.root}/scored"
+
+    @property
+    def thresholds(self) -> str:
+        return f"{self.root}/thresholds"
+
     @property
     def context(self) -> str:
         return f"{self.root}/context"
@@ -113,18 +135,27 @@ def store_baseline_thresholds(candles: DataFrame, path: str) -> DataFrame:
     return candles.sparkSession.read.parquet(path)
 
 
-def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, feed_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    file_age: str = ANY_AGE, archive_dir: str | None = None,
+) -> DataFrame:
     """Streaming rows of the feed folder: ``file_path``, ``arrived_at`` and the twelve fields.
 
-    Files are taken oldest first by modification time. Sub-folders are
-    searched, and no file is ignored for its age.
+    Files are taken oldest first by modification time, and sub-folders are
+    searched. The driver remembers the files that it has read until they are
+    ``file_age`` older than the latest of them. A file that is older still
+    when it arrives is passed over, so with the default none ever is. Since the
+    oldest files are read first, files that wait are never passed over. With
+    ``archive_dir``, a folder outside ``feed_dir``, files go there once they were
+    read, so that later listings stay short.
     """
     raw = (
         spark.readStream.schema(FILE_SCHEMA)
         .option("header", True)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "3650000d")
+        .option("maxFileAge", file_age)
+        .options(**({} if archive_dir is None else {"cleanSource": "archive", "sourceArchiveDir": archive_dir}))
         .csv(feed_dir)
     )
     return raw.select(
@@ -148,7 +179,8 @@ def score_candles(
 def history_context(candles: DataFrame, rows: int = VOLUME_WINDOW - 1) -> DataFrame:
     """Each symbol's last ``rows`` history candles, the stream's first window context."""
     tails = tail_rows(candles, ["symbol"], ["open_time", "close_time"], rows, day_bucket("open_time"))
-    return tails.withColumn("file_path", F.lit(None).cast("string")).select(*CONTEXT_COLUMNS)
+    no_file = {"file_path": F.lit(None).cast("string"), "arrived_at": F.lit(None).cast("timestamp")}
+    return tails.withColumns(no_file).select(*CONTEXT_COLUMNS)
 
 
 def batch_totals(rows: DataFrame, thresholds: DataFrame) -> tuple[int, int]:
@@ -177,18 +209,27 @@ class PumpAlertBatches:
     batch holding a pump runs the windows that severity needs and writes
     alerts. Every non-empty batch writes its summary row, and with
     ``carry=True`` the next window context. An empty batch writes nothing.
+    With ``score_all`` the severity of every candle is kept, not of pumps only.
     """
 
-    def __init__(self, spark: SparkSession, thresholds_path: str, layout: AlertLayout, carry: bool = False):
+    def __init__(
+        self, spark: SparkSession, thresholds_path: str, layout: AlertLayout, carry: bool = False, score_all: bool = False
+    ):
         stored = spark.read.parquet(thresholds_path)
         self.thresholds = broadcast_if_bounded(stored, MAX_BROADCAST_SYMBOLS)
         self.layout = layout
         self.carry = carry
+        self.score_all = score_all
+        self._own_contexts: list[int] = []
 
     def _context(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         version = latest_version(spark, self.layout.context, below=batch_id + 1)
         if version is None:
             return None
+        # A batch starts once the one before it is committed, so no replay can need older contexts.
+        for old in [own for own in self._own_contexts if own < version]:
+            remove_folder(spark, version_path(self.layout.context, old))
+            self._own_contexts.remove(old)
         return spark.read.parquet(version_path(self.layout.context, version)).select(*CONTEXT_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -205,13 +246,17 @@ class PumpAlertBatches:
             series = context.withColumn("_context", F.lit(True)).unionByName(
                 candles.withColumn("_context", F.lit(False))
             )
-        if pumps > 0:
+        if pumps > 0 or self.score_all:
             scored = score_candles(series, self.thresholds)
             if context is not None:
                 scored = scored.where(~F.col("_context"))
-            alerts = filter_pumps(scored).select(*ALERT_COLUMNS[1:])
+            if self.score_all:
+                write_batch(scored.select("file_path", "severity_score"), self.layout.scored, batch_id)
+        if pumps > 0:
+            alerts = filter_pumps(scored).select(*ALERT_COLUMNS[1:], "file_path", "arrived_at")
             write_batch(alerts, self.layout.alerts, batch_id)
-        summary = spark.createDataFrame([(input_rows, pumps)], "input_rows bigint, pumps bigint")
+        written_at = dt.datetime.now(dt.timezone.utc)
+        summary = spark.createDataFrame([(input_rows, pumps, written_at)], StructType(SUMMARY_SCHEMA.fields[:3]))
         write_batch(summary, self.layout.summary, batch_id)
         if self.carry:
             self._write_context(series, batch_id)
@@ -225,6 +270,7 @@ class PumpAlertBatches:
         tails.select(*CONTEXT_COLUMNS).write.mode("overwrite").parquet(
             version_path(self.layout.context, batch_id + 1)
         )
+        self._own_contexts.append(batch_id + 1)
 
 
 def seed_context(layout: AlertLayout, history_candles: DataFrame) -> None:
@@ -243,11 +289,14 @@ def start_pump_alerts(
     processing_time: str = TRIGGER_INTERVAL,
     available_now: bool = False,
     carry: bool = False,
+    score_all: bool = False,
+    file_age: str = ANY_AGE,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
     """Start the alert stream; ``available_now`` reads what is there and stops."""
-    handler = PumpAlertBatches(spark, thresholds_path, layout, carry=carry)
+    handler = PumpAlertBatches(spark, thresholds_path, layout, carry=carry, score_all=score_all)
     writer = (
-        feed_stream(spark, feed_dir, max_files_per_trigger)
+        feed_stream(spark, feed_dir, max_files_per_trigger, file_age, archive_dir)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", layout.checkpoint)
     )
@@ -284,3 +333,19 @@ def read_alerts(spark: SparkSession, layout: AlertLayout) -> DataFrame:
 
 def read_summary(spark: SparkSession, layout: AlertLayout) -> DataFrame:
     return read_batches(spark, layout.summary, SUMMARY_SCHEMA).select("batch_id", "input_rows", "pumps")
+
+
+def read_alert_files(spark: SparkSession, layout: AlertLayout) -> DataFrame:
+    """All alerts with the file that each candle came in."""
+    return read_batches(spark, layout.alerts, ALERT_SCHEMA).select("file_path", *ALERT_COLUMNS[1:])
+
+
+def read_alert_delays(spark: SparkSession, layout: AlertLayout) -> DataFrame:
+    """For each alert, how long after its file's arrival its micro-batch had written it."""
+    alerts = read_batches(spark, layout.alerts, ALERT_SCHEMA)
+    written = read_batches(spark, layout.summary, SUMMARY_SCHEMA).select("batch_id", "written_at")
+    arrived_at = F.date_trunc("millisecond", "arrived_at")
+    delay = (F.unix_micros("written_at") - F.unix_micros(arrived_at)) / F.lit(1_000_000)
+    return alerts.join(written, "batch_id").select(
+        "batch_id", "file_path", "symbol", arrived_at.alias("arrived_at"), "written_at", delay.alias("delay_seconds")
+    )
