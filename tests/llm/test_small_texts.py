@@ -240,3 +240,59 @@ def test_quality_policy_leaves_clashing_columns_alone(spark):
     rows = spark.createDataFrame([(1, text, 999, "x"), (2, "too short", 5, None), (3, None, 7, "y")],
                                  "doc_id long, text string, n_words int, failures string")
     assert [tuple(r) for r in quality.keep_passing(rows).collect()] == [(1, text, 999, "x")]
+
+
+def test_fingerprint_roots_come_from_the_sections_and_long_lines_have_many_leaves():
+    rng = random.Random(9)
+    line = " ".join(rng.choices(WORDS, k=300)).replace(". ", " ")
+    edited = line[:len(line) // 2] + line[:len(line) // 2]
+    assert 0.4 < fingerprints.likeness(*map(fingerprints.fingerprint, (line, edited))) < 1
+    assert "".join(fingerprints.paragraphs(line)) == line and len(fingerprints.paragraphs(line)) > 10
+    sections, leaves = [], []
+    for paragraph in fingerprints.paragraphs(line):
+        leaves.append(fingerprints._digest(paragraph.encode()))
+        if leaves[-1][-1] % 8 == 0:
+            sections.append(fingerprints._digest(b"".join(leaves)))
+            leaves = []
+    if leaves:
+        sections.append(fingerprints._digest(b"".join(leaves)))
+    assert fingerprints.fingerprint(line).split("/")[0] == fingerprints._digest(b"".join(sections)).hex()
+
+
+@pytest.mark.parametrize("target", [0.2, 0.6, 1.0])
+def test_weights_meet_a_target_entropy_on_either_side_of_the_sources(spark, target):
+    tokens = spark.createDataFrame([("a", 600), ("b", 300), (None, 100)], "source string, tokens long")
+    rows = mixing.source_weights(tokens, None, target).collect()
+    weights = np.array([r["weight"] for r in rows])
+    assert -(weights * np.log(weights)).sum() == pytest.approx(target, abs=1e-5)
+    assert min(r["repeats"] for r in rows) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("target", [0.2, 0.9])
+def test_an_entropy_out_of_reach_is_an_error(spark, target):
+    tokens = spark.createDataFrame([("a", 5), ("b", 5)], "source string, tokens long")
+    with pytest.raises(Exception, match="no exponent gives these sources"):
+        mixing.source_weights(tokens, None, target).collect()
+
+
+@pytest.mark.parametrize("split", [True, False])
+def test_groups_stay_together_unless_they_exceed_an_even_share(spark, split):
+    rng = random.Random(5)
+    rows = [(n, rng.randint(10, 60), f"g{rng.randint(0, 150)}", "x", "y") for n in range(900)]
+    rows += [(1000 + n, 50, "large", "x", "y") for n in range(400)]
+    given = spark.createDataFrame(rows, "row_id long, size long, group string, shard string, unit string")
+    found = sharding.assign_shards(given, 8, split_large=split).collect()
+    assert len(found) == len(rows) and {r["unit"] for r in found} == {"y"}
+    shards = {}
+    for row in found:
+        shards.setdefault(row["group"], set()).add(row["shard"])
+    assert (len(shards.pop("large")) > 1) == split
+    assert all(len(places) == 1 for places in shards.values())
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string")
+    languages, table = language.fit_likelihoods(labelled)
+    docs = spark.createDataFrame([(1, "½ ² ① Ⅷ"), (2, "the dog"), (3, None), (4, "")], "doc_id long, text string")
+    found = language.identify_languages(docs, languages, table).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "und", 2: "en", 3: "und", 4: "und"}

@@ -1,12 +1,12 @@
 """Fingerprints of texts as hash trees over paragraphs and sections.
 
 The leaves are digests of paragraphs, a section has the digest of its leaves,
-and the root the digest of its sections. Equal roots mean equal texts. Where
-roots differ, equal sections are skipped whole, and differing leaves show where
-a text was edited.
+and the root the digest of its sections. Equal roots mean equal texts, since the
+tree is built from whole digests. Where roots differ, equal sections are skipped
+whole, and differing leaves show where a text was edited.
 
-A fingerprint is a string: the root, then each section's digest with its
-leaves, as ``root/section:leaf.leaf.leaf/section:leaf``.
+A fingerprint is a string: the root, then the beginning of each section's digest
+with those of its leaves, as ``root/section:leaf.leaf.leaf/section:leaf``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -23,14 +24,33 @@ from .batches import slices
 
 #: A paragraph is a line, or in a longer line each sentence with the space after it.
 _PARAGRAPH = re.compile(r"[^\n]*?(?:\. |\n|$)")
-_LEAF_BYTES, _SECTION_BYTES, _ROOT_BYTES = 6, 4, 16
+_DIGEST_BYTES = 16
+#: Bytes of a leaf's and a section's digest that a fingerprint shows.
+_LEAF_SHOWN, _SECTION_SHOWN = 6, 4
+#: Characters from which on a paragraph is cut further, on average after so many more.
+LONG_PARAGRAPH, CUT_EVERY = 128, 64
+
+
+def _cut(paragraph: str) -> list[str]:
+    """A long paragraph in pieces that end after certain four characters, so that an edit moves no border but those in it."""
+    codes = np.frombuffer(paragraph.encode("utf-32-le", "surrogatepass"), "<u4")
+    mixed = ((codes[:-3] * np.uint32(31) + codes[1:-2]) * np.uint32(31) + codes[2:-1]) * np.uint32(31) + codes[3:]
+    ends = np.flatnonzero((mixed * np.uint32(2654435761)) >> np.uint32(16) & np.uint32(CUT_EVERY - 1) == 0) + 4
+    borders = [0, *ends[ends < len(paragraph)].tolist(), len(paragraph)]
+    return [paragraph[a:b] for a, b in zip(borders[:-1], borders[1:])]
 
 
 def paragraphs(text: str) -> list[str]:
-    """The paragraphs of a text; joined, they are the text."""
+    """The paragraphs of a text, long ones in pieces; joined, they are the text."""
     if "\0" in text:
-        return [p for p in _PARAGRAPH.findall(text) if p]
-    return [p for p in text.replace(". ", ". \0").replace("\n", "\n\0").split("\0") if p]
+        found = _PARAGRAPH.findall(text)
+    else:
+        found = text.replace(". ", ". \0").replace("\n", "\n\0").split("\0")
+    return [piece for p in found if p for piece in (_cut(p) if len(p) > LONG_PARAGRAPH else (p,))]
+
+
+def _digest(content: bytes) -> bytes:
+    return blake2b(content, digest_size=_DIGEST_BYTES).digest()
 
 
 def fingerprint(text: str) -> str:
@@ -39,22 +59,21 @@ def fingerprint(text: str) -> str:
     A section ends after a leaf whose digest is divisible by eight, so an
     edit changes the borders near it and no others.
     """
-    sections, leaves = [], []
+    shown, sections, leaves = [], [], []
 
     def close() -> None:
         if leaves:
-            joined = ".".join(leaves)
-            sections.append(f"{blake2b(joined.encode(), digest_size=_SECTION_BYTES).hexdigest()}:{joined}")
+            sections.append(_digest(b"".join(leaves)))
+            joined = ".".join([leaf[:_LEAF_SHOWN].hex() for leaf in leaves])
+            shown.append(f"{sections[-1][:_SECTION_SHOWN].hex()}:{joined}")
             leaves.clear()
 
     for paragraph in paragraphs(text):
-        digest = blake2b(paragraph.encode("utf-8", "surrogatepass"), digest_size=_LEAF_BYTES).digest()
-        leaves.append(digest.hex())
-        if not digest[-1] & 7:
+        leaves.append(_digest(paragraph.encode("utf-8", "surrogatepass")))
+        if not leaves[-1][-1] & 7:
             close()
     close()
-    root = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=_ROOT_BYTES).hexdigest()
-    return "/".join([root, *sections])
+    return "/".join([_digest(b"".join(sections)).hex(), *shown])
 
 
 def leaves(tree: str) -> list[str]:

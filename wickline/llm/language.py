@@ -27,7 +27,6 @@ ROUNDS = 12
 OBSERVATION = 1 / 3
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +139,7 @@ def identify_languages(docs: DataFrame, languages: list[str], table: np.ndarray,
         for batch in slices(batches):
             best, scores, mixtures = [], [], []
             for content in batch[text].to_pylist():
-                if not known or not content or not _LETTER.search(content):
+                if not known or not content or not any(map(str.isalpha, content)):
                     best.append(UNKNOWN)
                     scores.append(0.0)
                     mixtures.append([])

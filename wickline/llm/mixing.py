@@ -20,7 +20,11 @@ from ..plans.workspace import stage
 #: Parts of a source's permutation whose tokens are counted; places within a part are interpolated.
 PARTS = 256
 #: Halvings of the exponent's range.
-BISECTIONS = 40
+BISECTIONS = 50
+#: The largest exponent tried for a target entropy below that of the sources.
+STEEPEST = 64.0
+#: Difference from a target entropy, in nats, that counts as met.
+ENTROPY_ERROR = 1e-6
 
 _HASH_RANGE = float(2**62)
 
@@ -32,18 +36,23 @@ def _position(row_id: str) -> Column:
 
 def _exponent(shares: Column, max_repeats: float | None, target_entropy: float | None) -> Column:
     """The smallest exponent that keeps the mixture within its limit."""
-    start = F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
+    steepest = 1.0 if max_repeats is not None else STEEPEST
+    start = F.struct(F.lit(0.0).alias("low"), F.lit(steepest).alias("high"))
     if max_repeats is not None:
         # With the most over-represented source read once, a source of share p is read (p / largest)^(a - 1) times.
         def too_flat(a: Column) -> Column:
             return F.pow(F.array_min(shares) / F.array_max(shares), a - 1.0) > F.lit(float(max_repeats))
     else:
+        def entropy(a: Column) -> Column:
+            # Shares of the largest, so that no power of all of them is zero; a power of zero adds nothing.
+            powers = F.transform(shares, lambda p: F.pow(p / F.array_max(shares), a))
+            total = F.aggregate(powers, F.lit(0.0), lambda s, p: s + p)
+            return F.log(total) - F.aggregate(
+                powers, F.lit(0.0), lambda s, p: s + F.when(p > 0, p * F.log(p)).otherwise(0.0)
+            ) / total
+
         def too_flat(a: Column) -> Column:
-            total = F.aggregate(shares, F.lit(0.0), lambda s, p: s + F.pow(p, a))
-            entropy = F.aggregate(
-                shares, F.lit(0.0), lambda s, p: s - F.pow(p, a) / total * F.log(F.pow(p, a) / total)
-            )
-            return entropy > F.lit(float(target_entropy))
+            return entropy(a) > F.lit(float(target_entropy))
 
     def halve(range_: Column, _: Column) -> Column:
         middle = (range_["low"] + range_["high"]) / 2
@@ -53,7 +62,12 @@ def _exponent(shares: Column, max_repeats: float | None, target_entropy: float |
 
     steps = F.sequence(F.lit(1), F.lit(BISECTIONS))
     found = F.aggregate(steps, start, halve, lambda range_: range_["high"])
-    return F.when(too_flat(F.lit(0.0)), found).otherwise(F.lit(0.0))
+    found = F.when(too_flat(F.lit(0.0)), found).otherwise(F.lit(0.0))
+    if target_entropy is None:
+        return found
+    missed = F.abs(entropy(found) - F.lit(float(target_entropy))) > ENTROPY_ERROR
+    message = f"no exponent gives these sources an entropy of {target_entropy}"
+    return F.when(missed, F.raise_error(F.lit(message)).cast("double")).otherwise(found)
 
 
 def source_weights(
@@ -65,6 +79,8 @@ def source_weights(
     source is read when the one it reads least is read once. Give one limit:
     the most ``repeats`` of any source, or the entropy of the weights in nats.
     There is one row per source, and the limit is met over all of them at once.
+    An entropy that no exponent leads to is an error: more than equal weights
+    have, or less than the largest sources leave.
     """
     if (max_repeats is None) == (target_entropy is None):
         raise ValueError("give either max_repeats or target_entropy")
@@ -74,12 +90,12 @@ def source_weights(
     powers = shares.select("all", "shares", _exponent(F.col("shares"), max_repeats, target_entropy).alias("exponent"))
     sums = powers.withColumn(
         "sum", F.aggregate("shares", F.lit(0.0), lambda s, p: s + F.pow(p, F.col("exponent")))
-    ).withColumn("largest", F.array_max("shares"))
-    each = sums.select("exponent", "sum", "largest", F.explode(F.arrays_zip("all", "shares")).alias("x"))
+    ).withColumn("least_read", F.when(F.col("exponent") > 1, F.array_min("shares")).otherwise(F.array_max("shares")))
+    each = sums.select("exponent", "sum", "least_read", F.explode(F.arrays_zip("all", "shares")).alias("x"))
     return each.select(
         F.col("x.all.source").alias("source"), F.col("x.all.tokens").alias("tokens"), F.col("x.shares").alias("share"),
         (F.pow("x.shares", "exponent") / F.col("sum")).alias("weight"),
-        F.pow(F.col("x.shares") / F.col("largest"), F.col("exponent") - 1.0).alias("repeats"),
+        F.pow(F.col("x.shares") / F.col("least_read"), F.col("exponent") - 1.0).alias("repeats"),
     )
 
 

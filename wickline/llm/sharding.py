@@ -131,25 +131,28 @@ def _size_class(size: Column) -> Column:
     return (F.ceil(size / width) * width).cast("long")
 
 
-def assign_shards(rows: DataFrame, n_shards: int = 40) -> DataFrame:
+def assign_shards(rows: DataFrame, n_shards: int = 40, split_large: bool = True) -> DataFrame:
     """Give every row a ``shard`` from 0 to ``n_shards - 1`` and a ``slot`` there, gapless from 0.
 
     ``rows`` has a ``size`` (a positive number of bytes) and a ``group``: rows
-    of one group come into one shard, and shards get near-equal bytes. Only a
-    group larger than an even share is split, since no shard could hold it.
+    of one group come into one shard, and shards get near-equal bytes. A group
+    larger than an even share would make its shard larger than the others, so with
+    ``split_large`` such a group is split, and no other. Without it none ever is.
     ``rows`` also needs ``row_id``, by which slots are dealt; equal ids are fine.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Columns ``shard`` and ``slot`` that are
+    there are replaced.
     """
     spark = rows.sparkSession
-    rows = stage(rows, "shard-rows")
+    rows = stage(rows.drop("shard", "slot"), "shard-rows")
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     share = -(-total // n_shards)
     # Fewer than n_shards groups can be larger than an even share.
-    large = [row["group"] for row in groups.filter(F.col("bytes") > share).select("group").collect()]
+    large = groups.filter((F.col("bytes") > share) & F.lit(split_large)).select("group").collect()
+    large = [row["group"] for row in large]
     split = F.pmod(F.xxhash64("row_id", "size"), F.lit(SPLIT_PARTS)).cast("int")
     part = F.when(F.col("group").isin(large), split).otherwise(-1) if large else F.lit(-1)
-    units = rows.withColumn("unit", part).groupBy("group", "unit").agg(_size_class(F.sum("size")).alias("class"))
+    units = rows.withColumn("_unit", part).groupBy("group", "_unit").agg(_size_class(F.sum("size")).alias("class"))
     units = stage(units, "shard-units")
     # The number of classes depends on the range of sizes, not on the number of rows.
     classes = [(r["class"], r["count"]) for r in units.groupBy("class").count().orderBy(F.desc("class")).collect()]
@@ -160,10 +163,10 @@ def assign_shards(rows: DataFrame, n_shards: int = 40) -> DataFrame:
             runs.append((size, first, first + count, shard))
             first += count
     plan = spark.createDataFrame(runs, "class long, first long, after long, shard int")
-    ranked = with_position(units, ["class"], F.struct("group", "unit"), "rank")
+    ranked = with_position(units, ["class"], F.struct("group", "_unit"), "rank")
     placed = ranked.join(
         F.broadcast(plan),
         (ranked["class"] == plan["class"]) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("after")),
-    ).select("group", "unit", "shard")
-    sharded = rows.withColumn("unit", part).join(placed, ["group", "unit"]).drop("unit")
+    ).select("group", "_unit", "shard")
+    sharded = rows.withColumn("_unit", part).join(placed, ["group", "_unit"]).drop("_unit")
     return with_position(stage(sharded, "sharded-rows"), ["shard"], F.col("row_id"), "slot")
