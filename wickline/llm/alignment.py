@@ -28,7 +28,9 @@ from .batches import slices
 from .tokens import encoder
 
 #: Characters and texts that are aligned together.
-BATCH_CHARACTERS, BATCH_TEXTS = 2_000_000, 2_048
+BATCH_CHARACTERS, BATCH_TEXTS = 700_000, 1_024
+#: Memory in MB for the words whose ids of the first tokenizer a worker remembers.
+REMEMBERED_MB = 40
 #: Tokens after which a long text goes on in a new place of the state vector.
 STRETCH = 4_096
 #: Pairs seen more often than once in so many links go to every executor, and there are no more of them than that.
@@ -55,7 +57,7 @@ class ByteTokens:
         self.bytes = [b""] * self.size
         for token, number in vocabulary.items():
             self.bytes[number] = bytes(letters[letter] for letter in token if letter in letters)
-        self._encode = encoder(path, "leading").encode
+        self._encode = encoder(path, "leading", REMEMBERED_MB).encode
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self._encode([" " + text])[0], "<u4").astype(np.int64)
