@@ -4,6 +4,8 @@ from .alerts import (
     AlertLayout,
     PumpAlertBatches,
     feed_stream,
+    read_alert_delays,
+    read_alert_files,
     read_alerts,
     read_summary,
     seed_context,
@@ -12,16 +14,20 @@ from .alerts import (
     store_baseline_thresholds,
 )
 from .ingest import IngestBatches, responses_stream, start_ingest_stream
+from .service import start_alert_service
 
 __all__ = [
     "AlertLayout",
     "IngestBatches",
     "PumpAlertBatches",
     "feed_stream",
+    "read_alert_delays",
+    "read_alert_files",
     "read_alerts",
     "read_summary",
     "responses_stream",
     "seed_context",
+    "start_alert_service",
     "start_ingest_stream",
     "start_pump_alerts",
     "stop_after_batches",
