@@ -161,10 +161,10 @@ ENRICHED_COLUMNS = [
 def enriched_candles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the enriched history, one folder per symbol, and read it back."""
     out_dir = out_dir or fresh_dir(spark, "enriched_candles")
-    enrich(history(spark, tables_dir)).select(*ENRICHED_COLUMNS).write.mode(
-        "overwrite"
-    ).partitionBy("symbol").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*ENRICHED_COLUMNS)
+    enriched = enrich(history(spark, tables_dir)).select(*ENRICHED_COLUMNS)
+    enriched.write.mode("overwrite").partitionBy("symbol").parquet(out_dir)
+    # With its schema given, a symbol that consists of digits stays text.
+    return spark.read.schema(enriched.schema).parquet(out_dir).select(*ENRICHED_COLUMNS)
 
 
 # --- thresholds ----------------------------------------------------------
