@@ -44,3 +44,14 @@ def test_equal_market_means_of_different_numbers_of_symbols_are_equal(spark):
     rows = [("A", _at(0), 0.2), ("B", _at(0), 0.1), ("A", _at(1), 0.3), *((s, _at(1), 0.1) for s in "BCD")]
     found = market.comovement(spark.createDataFrame(rows, "symbol string, open_time timestamp, returns double"))
     assert [tuple(r)[1:] for r in found.collect() if r["symbol"] == "A"] == [(2, None, None)]
+
+
+def test_running_candle_against_the_closed_one(spark):
+    # Symbol, seconds from the candle's start to the fetch, response, close, volume, buyers' volume.
+    polled = [("A", 20, 1, 100.0, 4.0, 4.0), ("A", 50, 2, 120.0, 5.0, 5.0), ("A", 60, 4, 120.0, 20.0, 19.0), ("A", 60, 3, 1.0, 1.0, 1.0),
+              ("B", 10, 5, 120.0, 2.0, 2.0), ("B", 70, 6, 120.0, 0.0, 0.0), ("C", 10, 7, 1.0, 1.0, 1.0)]
+    rows = [(s, START, START + dt.timedelta(seconds=at), n, 100.0, close, volume, taker) for s, at, n, close, volume, taker in polled]
+    schema = "symbol string, open_time timestamp, fetched_at timestamp, response_id long, open double, close double, volume double, taker_buy_volume double"
+    limits = spark.createDataFrame([("A", 0.1, 10.0)], "symbol string, returns_threshold double, volume_threshold double")
+    found = {r["symbol"]: tuple(r)[2:] for r in market.open_and_closed(spark.createDataFrame(rows, schema), limits).collect()}
+    assert found == {"A": (2, 4, 50.0, 0.25, False, True), "B": (5, 6, 10.0, None, None, None)}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .detection import TAKER_AGGRESSION
 from .history import MINUTE_MICROS
 from .thresholds import fit_thresholds
 
@@ -108,3 +109,37 @@ def comovement(metrics: DataFrame) -> DataFrame:
         ).alias("correlation"),
         F.when(moves, F.try_divide(together, F.var_pop("market"))).alias("beta"),
     )
+
+
+def open_and_closed(snapshots: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each minute's last snapshot while it was running against the last one after its end.
+
+    ``snapshots`` are polled candles with ``fetched_at`` and ``response_id``,
+    ``limits`` the two thresholds per symbol. Minutes with one kind of snapshot only
+    are left out. ``volume_share`` is the part of the final volume that the running
+    candle had. The two pump flags are NULL for symbols without thresholds.
+    """
+    running = F.unix_micros("fetched_at") < F.unix_micros("open_time") + MINUTE_MICROS
+    candle = F.struct("response_id", "fetched_at", "open", "close", "volume", "taker_buy_volume")
+    latest = F.struct("fetched_at", "response_id")
+    both = snapshots.groupBy("symbol", "open_time").agg(
+        F.max_by(candle, F.when(running, latest)).alias("running"), F.max_by(candle, F.when(~running, latest)).alias("closed")
+    ).where("running is not null and closed is not null")
+    limits = limits.select("symbol", "returns_threshold", "volume_threshold", F.lit(True).alias("known"))
+
+    def pump(kind: str) -> Column:
+        volume, opened = F.col(f"{kind}.volume"), F.col(f"{kind}.open")
+        flag = (
+            (volume > F.col("volume_threshold"))
+            & (F.try_divide(F.col(f"{kind}.close") - opened, opened) > F.col("returns_threshold"))
+            & (F.try_divide(F.col(f"{kind}.taker_buy_volume"), volume) > TAKER_AGGRESSION)
+        )
+        return F.when(F.col("known"), F.coalesce(flag, F.lit(False)))
+
+    return both.join(limits, "symbol", "left").select(
+        "symbol", "open_time", F.col("running.response_id").alias("open_response_id"),
+        F.col("closed.response_id").alias("closed_response_id"),
+        ((F.unix_micros("running.fetched_at") - F.unix_micros("open_time")) / F.lit(1_000_000)).alias("seconds_open"),
+        F.try_divide("running.volume", "closed.volume").alias("volume_share"),
+        pump("running").alias("pump_open"), pump("closed").alias("pump_closed"),
+    )

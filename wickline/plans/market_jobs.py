@@ -12,11 +12,12 @@ from ..operators import market
 from ..operators.detection import MAX_BROADCAST_SYMBOLS, broadcast_if_bounded, filter_pumps
 from ..operators.history import history_candles
 from ..operators.metrics import core_metrics
+from ..operators.thresholds import fit_thresholds, volume_threshold_exact as exact_volume_threshold
 from ..schema import CANDLE_FIELDS
 from ..sources.files import read_table, scan_candles
 from .history_jobs import flagged_history, history, history_rows
-from .oracles import FLAGGED_CTE, HISTORY_CANDLES_CTE, MERGED_CANDLES_SQL
-from .payload_jobs import merge_feed_candles
+from .oracles import FLAGGED_CTE, HISTORY_CANDLES_CTE, MERGED_CANDLES_SQL, ORACLE_SQL
+from .payload_jobs import merge_feed_candles, polled_candles
 from .workspace import stage
 
 
@@ -92,7 +93,36 @@ SELECT symbol, count(*) AS minutes,
        CASE WHEN min(market) < max(market) THEN covar_pop(returns, market) / var_pop(market) END AS beta
 FROM pairs GROUP BY symbol"""
 
+def open_vs_closed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much volume, and which pumps, are missed by polling candles whose minute is still running."""
+    candles = history(spark, tables_dir)
+    returns = fit_thresholds(core_metrics(candles)).select("symbol", "returns_threshold")
+    limits = returns.join(exact_volume_threshold(candles), "symbol", "left")
+    return market.open_and_closed(polled_candles(spark, tables_dir), limits)
+
+
+OPEN_VS_CLOSED_SQL = f"""
+WITH polled AS ({ORACLE_SQL["feed_ingest_batch"]}),
+snapshots AS (SELECT *, epoch_us(fetched_at) < open_time + 60000000 AS running FROM polled),
+latest AS (
+  SELECT DISTINCT ON (symbol, open_time, running) * FROM snapshots
+  ORDER BY symbol, open_time, running, fetched_at DESC, response_id DESC
+),
+limits AS (SELECT * FROM ({ORACLE_SQL["returns_threshold"]}) LEFT JOIN ({ORACLE_SQL["volume_threshold_exact"]}) USING (symbol)),
+flagged AS (
+  SELECT t.*, CASE WHEN l.symbol IS NOT NULL THEN coalesce(
+    volume > volume_threshold AND (close - open) / NULLIF(open, 0) > returns_threshold
+    AND taker_buy_volume / NULLIF(volume, 0) > 0.7, false) END AS pump
+  FROM latest t LEFT JOIN limits l USING (symbol)
+)
+SELECT o.symbol, make_timestamp(o.open_time) AS open_time, o.response_id AS open_response_id, c.response_id AS closed_response_id,
+       (epoch_us(o.fetched_at) - o.open_time) / 1000000 AS seconds_open, o.volume / NULLIF(c.volume, 0) AS volume_share,
+       o.pump AS pump_open, c.pump AS pump_closed
+FROM flagged o JOIN flagged c ON o.symbol = c.symbol AND o.open_time = c.open_time AND o.running AND NOT c.running"""
+
+
 MARKET_SQL = {
+    "open_vs_closed_candles": OPEN_VS_CLOSED_SQL,
     "resample_candles": HOURLY_CANDLES_SQL,
     "monthly_threshold_drift": MONTHLY_DRIFT_SQL,
     "pump_follow_through": PUMP_FOLLOW_THROUGH_SQL,

@@ -89,13 +89,10 @@ def feed_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_accepted(spark, layout, batch_id=batch)
 
 
-def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert the valid polled candles into a candle table; the latest snapshot wins.
-
-    Only the days that the candles touch are rewritten. Returns the whole table.
-    """
+def polled_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid candles of all logged responses, with when and by which response they came."""
     checked = with_reject_reason(unwrap(responses(spark, tables_dir), parsed=True))
-    incoming = accepted_candles(checked, keep=("response_id", "symbol", "fetched_at")).select(
+    return accepted_candles(checked, keep=("response_id", "symbol", "fetched_at")).select(
         "symbol",
         epoch_to_timestamp("open_time").alias("open_time"),
         epoch_to_timestamp("close_time").alias("close_time"),
@@ -103,6 +100,14 @@ def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | No
         "fetched_at",
         "response_id",
     )
+
+
+def merge_feed_candles(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert the valid polled candles into a candle table; the latest snapshot wins.
+
+    Only the days that the candles touch are rewritten. Returns the whole table.
+    """
+    incoming = polled_candles(spark, tables_dir)
     return merge_into_table(spark, table_dir or fresh_dir(spark, "candle_table"), incoming)
 
 
