@@ -183,3 +183,10 @@ def test_only_decimal_numbers_become_doubles(spark, text, value):
     payload = f"[1, {text}, 1, 1, 1, 1, 1, 1, 1, 1, 1, 0]"
     found = decode_payloads(spark.createDataFrame([(payload,)], "payload string")).first()["open"]
     assert found == value or (value is not None and value != value and found != found)
+
+
+def test_status_counts_tell_requests_from_payloads(spark):
+    candle = "[[1735689600000000, \"1\"]]"
+    rows = [("A", 200, candle), ("A", 200, "[]"), ("A", 200, "[[1735"), ("A", 429, candle), ("A", None, None), ("B", 200, candle)]
+    found = response_status_counts(spark.createDataFrame(rows, "symbol string, status int, body string")).collect()
+    assert {tuple(r) for r in found} == {("A", 200, 3, 1), ("A", 429, 1, 0), ("A", None, 1, 0), ("B", 200, 1, 1)}
