@@ -1,10 +1,12 @@
 """The corpus operations on small tables with odd rows (all texts and secrets are made up for the tests)."""
 
 import functools
+import math
 import os
 import random
 import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -235,6 +237,48 @@ def test_toxic_texts_score_higher(spark):
     assert scores[0] > scores[1] + 0.2
 
 
+def test_letter_models_agree_with_a_plain_reading_and_models_of_any_size_score_alike(spark):
+    rng = random.Random(4)
+    rows = [(" ".join(rng.choices(["ab", "abc", "bca", "cab", "Über", "x"], k=9)), i % 3 == 0) for i in range(40)]
+    labelled = spark.createDataFrame([(t, int(y)) for t, y in rows] + [(None, 1), ("left out", None)], "text string, toxic int")
+    counts = toxicity.class_counts(labelled)
+    found = {row["gram"]: row["ratio"] for row in toxicity.log_ratios(counts).collect()}
+    seen = {1: Counter(), 0: Counter()}
+    for text, label in rows:
+        for word in text.lower().split():
+            padded = f"    {word} "
+            seen[label].update(padded[i:i + 5] for i in range(len(word) + 1))
+    grams = set(seen[0]) | set(seen[1])
+
+    def shared(gram):
+        """The chance of the last letter by how many different letters come before each sequence."""
+        if not gram:
+            return 1 / len({g[-1] for g in grams})
+        longer = {g[-len(gram) - 1:] for g in grams}
+        follow = [g for g in longer if g[1:-1] == gram[:-1]]
+        before = sum(g[1:] == gram for g in follow)
+        return (before - 0.75 + 0.75 * len({g[-1] for g in follow}) * shared(gram[1:])) / len(follow)
+
+    def likely(gram, label):
+        follow = {g: n for g, n in seen[label].items() if g[:-1] == gram[:-1]}
+        if not follow:
+            return shared(gram[1:])
+        return (max(follow.get(gram, 0) - 0.75, 0) + 0.75 * len(follow) * shared(gram[1:])) / sum(follow.values())
+
+    assert {gram for gram in found if len(gram) == 5} == grams
+    for gram in grams:
+        assert found[gram] == pytest.approx(math.log(likely(gram, 1) / likely(gram, 0)), abs=1e-9)
+    texts = [t for t, _ in rows[:10]] + [None, "", "12 ...", "abz new", "x", "x x"]
+    tests = spark.createDataFrame(list(enumerate(texts)) + [(None, "x")], "doc_id long, text string")
+    held, joined = (
+        sorted((r["doc_id"] or -1, r["score"]) for r in toxicity.score_toxicity(tests, labelled, broadcast_grams=most).collect())
+        for most in (1_000, 0)
+    )
+    assert len(held) == len(joined) == 17
+    for one, other in zip(held, joined):
+        assert one == pytest.approx(other, abs=1e-9)
+
+
 def test_quality_policy_leaves_clashing_columns_alone(spark):
     text = "These are twenty different words that " + " ".join(f"word{chr(97 + i)}" for i in range(20))
     rows = spark.createDataFrame([(1, text, 999, "x"), (2, "too short", 5, None), (3, None, 7, "y")],

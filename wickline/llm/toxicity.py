@@ -11,14 +11,15 @@ most toxic words. The first alone would let a long text hide an insult.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.workspace import stage
 from .batches import slices
 
 #: Letters of a sequence in the class models.
@@ -29,8 +30,17 @@ CALIBRATION_TEXTS = 20_000
 #: The most toxic words that count apart from the whole text.
 WORST_WORDS = (1, 2, 4)
 REMEMBERED_WORDS = 1_000_000
+#: The most letter sequences whose ratios each worker holds, at about 150 bytes each.
+BROADCAST_GRAMS = 500_000
 
 _NOT_LETTERS = r"[^\p{L}]+"
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def _sequences(word: str) -> Column:
+    """The letter sequences that end with each letter of a word and with the space after it."""
+    padded = F.concat(F.lit(" " * (ORDER - 1)), word, F.lit(" "))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substr(padded, i, F.lit(ORDER)))
 
 
 def class_counts(docs: DataFrame, toxic: str = "toxic", text: str = "text") -> DataFrame:
@@ -43,65 +53,70 @@ def class_counts(docs: DataFrame, toxic: str = "toxic", text: str = "text") -> D
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("label") == 1, 0).otherwise(1)).alias("ordinary"),
     )
-    padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
-    grams = F.transform(
-        F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(F.col("padded"), i, F.lit(ORDER))
-    )
     return (
-        counts.withColumn("padded", padded).select(F.explode(grams).alias("gram"), "toxic", "ordinary")
+        counts.select(F.explode(_sequences("word")).alias("gram"), "toxic", "ordinary")
         .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
 
 
-def _shared_backoff(grams: list[str]) -> dict[str, float]:
+def _context(gram: str = "gram") -> Column:
+    """A letter sequence without its last letter."""
+    return F.substr(gram, F.lit(1), F.length(gram) - 1)
+
+
+def _shorter(gram: str = "gram") -> Column:
+    """A letter sequence without its first letter."""
+    return F.substr(gram, F.lit(2))
+
+
+def _shared_backoff(grams: DataFrame) -> DataFrame:
     """Kneser-Ney probabilities of the last letter of each shorter sequence, from both classes together.
 
-    A shorter sequence counts once for each different letter before it.
+    A shorter sequence (``shorter``, ``shared``) counts once for each different letter before it.
     """
-    letters = {gram[-1] for gram in grams}
-    lower = {"": 1 / max(1, len(letters))}
-    levels = [set(grams)]
-    while len(next(iter(levels[-1]), "")) > 1:
-        levels.append({gram[1:] for gram in levels[-1]})
-    for longer, level in zip(reversed(levels[:-1]), reversed(levels[1:])):
-        before, total, kinds = defaultdict(int), defaultdict(int), defaultdict(int)
-        for gram in longer:
-            before[gram[1:]] += 1
-        for gram, count in before.items():
-            total[gram[:-1]] += count
-            kinds[gram[:-1]] += 1
-        lower = {
-            gram: (before[gram] - DISCOUNT + DISCOUNT * kinds[gram[:-1]] * lower.get(gram[1:], lower.get("", 0.0)))
-            / total[gram[:-1]]
-            for gram in level
-        }
+    levels = [grams.select("gram")]
+    for _ in range(ORDER - 1):
+        levels.append(levels[-1].groupBy(_shorter().alias("gram")).agg(F.count(F.lit(1)).alias("before")))
+    lower = levels[-1].agg(F.lit("").alias("shorter"), (1 / F.count(F.lit(1))).alias("shared"))
+    # No window is larger than the alphabet.
+    same_context = Window.partitionBy(_context())
+    for level in reversed(levels[1:]):
+        level = level.select(
+            "gram", "before", F.sum("before").over(same_context).alias("total"),
+            F.count(F.lit(1)).over(same_context).alias("kinds"), _shorter().alias("shorter"),
+        )
+        likely = (F.col("before") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("shared")) / F.col("total")
+        lower = level.join(lower, "shorter").select(F.col("gram").alias("shorter"), likely.alias("shared"))
     return lower
 
 
-def log_ratios(counts: list[tuple[str, int, int]]) -> dict[str, float]:
+def log_ratios(counts: DataFrame) -> DataFrame:
     """For each known sequence the log of its last letter's probability in toxic over ordinary texts.
 
-    For a context (one letter shorter) the ratio of a letter that was never seen after it.
+    ``counts`` is that of :func:`class_counts`, and the result has ``gram`` and
+    ``ratio``. For a context (one letter shorter) the ratio is that of a letter
+    that was never seen after it.
     """
-    shared = _shared_backoff([gram for gram, _, _ in counts]) if counts else {}
-    totals, kinds = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
-    for gram, *seen in counts:
-        for side, count in enumerate(seen):
-            totals[gram[:-1]][side] += count
-            kinds[gram[:-1]][side] += count > 0
-
-    def probability(gram: str, side: int, count: int) -> float:
-        total = totals[gram[:-1]][side]
-        if not total:
-            return shared[gram[1:]]
-        spare = DISCOUNT * kinds[gram[:-1]][side]
-        return (max(count - DISCOUNT, 0) + spare * shared[gram[1:]]) / total
-
-    ratios = {gram: math.log(probability(gram, 0, t) / probability(gram, 1, o)) for gram, t, o in counts}
-    for context, sides in totals.items():
-        spare = [DISCOUNT * kinds[context][s] / sides[s] if sides[s] else 1.0 for s in (0, 1)]
-        ratios[context] = math.log(spare[0] / spare[1])
-    return ratios
+    sides = ("toxic", "ordinary")
+    same_context = Window.partitionBy(_context())
+    seen = counts.select(
+        "gram", *sides, _shorter().alias("shorter"),
+        *(F.sum(side).over(same_context).alias(f"{side}_total") for side in sides),
+        *(F.sum((F.col(side) > 0).cast("int")).over(same_context).alias(f"{side}_kinds") for side in sides),
+    )
+
+    def spare(side: str) -> Column:
+        """What the discounts leave for the shared probabilities; all of it where the class knows nothing."""
+        total = F.col(f"{side}_total")
+        return F.when(total == 0, 1.0).otherwise(F.try_divide(DISCOUNT * F.col(f"{side}_kinds"), total))
+
+    def likely(side: str) -> Column:
+        own = F.try_divide(F.greatest(F.col(side) - DISCOUNT, F.lit(0.0)), F.col(f"{side}_total"))
+        return F.coalesce(own, F.lit(0.0)) + spare(side) * F.col("shared")
+
+    known = seen.join(_shared_backoff(counts), "shorter").select("gram", F.log(likely("toxic") / likely("ordinary")).alias("ratio"))
+    unseen = seen.select(_context().alias("gram"), F.log(spare("toxic") / spare("ordinary")).alias("ratio")).distinct()
+    return known.unionByName(unseen)
 
 
 class WordRatios(dict):
@@ -132,28 +147,66 @@ def text_features(words: list[str], ratios: WordRatios) -> list[float]:
     return [float(values.mean()), *(float(top[:k].sum() / k) for k in WORST_WORDS)]
 
 
-def _scored(docs: DataFrame, model, weights: list[float] | None, text: str) -> DataFrame:
-    """Replace ``text`` by the features, or by the score if ``weights`` are given."""
-    import re
+def _words(text: str | None) -> list[str]:
+    return _WORDS.findall((text or "").lower())
+
 
+def _features(docs: DataFrame, ratios: DataFrame, text: str, broadcast_grams: int) -> DataFrame:
+    """Replace ``text`` by ``_features``, with a model that was stored."""
+    if ratios.count() > broadcast_grams:
+        return _joined_features(docs, ratios, text)
+    model = docs.sparkSession.sparkContext.broadcast({gram: ratio for gram, ratio in ratios.toLocalIterator()})
     names = [name for name in docs.columns if name != text]
-    words = re.compile(r"[^\W\d_]+")
 
-    def score(batches) -> Iterator:
+    def read(batches) -> Iterator:
         import pyarrow as pa
 
-        ratios = WordRatios(model.value)
+        known = WordRatios(model.value)
         for batch in slices(batches):
-            found = [text_features(words.findall((t or "").lower()), ratios) for t in batch[text].to_pylist()]
-            if weights is None:
-                column = pa.array(found, pa.list_(pa.float64()))
-            else:
-                column = pa.array(probability(np.array(found), np.array(weights)), pa.float64())
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), column], names=[*names, "score"])
+            found = [text_features(_words(t), known) for t in batch[text].to_pylist()]
+            column = pa.array(found, pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), column], names=[*names, "_features"])
 
-    kinds = [(n, docs.schema[n].dataType.simpleString()) for n in names]
-    kinds.append(("score", "array<double>" if weights is None else "double"))
-    return docs.select(*names, text).mapInArrow(score, ", ".join(f"`{n}` {kind}" for n, kind in kinds))
+    kinds = [(n, docs.schema[n].dataType.simpleString()) for n in names] + [("_features", "array<double>")]
+    return docs.select(*names, text).mapInArrow(read, ", ".join(f"`{n}` {kind}" for n, kind in kinds))
+
+
+def _joined_features(docs: DataFrame, ratios: DataFrame, text: str) -> DataFrame:
+    """The same features for a model of any size: each distinct word is looked up once, by joins."""
+    docs = stage(docs.withColumn("_text_row", F.monotonically_increasing_id()), "numbered-texts")
+
+    def count(batches) -> Iterator:
+        import pyarrow as pa
+
+        for batch in slices(batches):
+            rows = [
+                (row, word, times) for row, t in zip(batch["_text_row"].to_pylist(), batch[text].to_pylist())
+                for word, times in Counter(_words(t)).items()
+            ]
+            kinds = {"_text_row": pa.int64(), "word": pa.string(), "times": pa.int64()}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], names=list(kinds)
+            )
+
+    used = stage(docs.select("_text_row", text).mapInArrow(count, "_text_row long, word string, times long"), "text-words")
+    grams = used.select("word").distinct().select("word", F.explode(_sequences("word")).alias("gram"))
+    contexts = ratios.select(F.col("gram").alias("context"), F.col("ratio").alias("unseen"))
+    values = (
+        grams.join(ratios, "gram", "left").withColumn("context", _context()).join(contexts, "context", "left")
+        .groupBy("word").agg(F.sum(F.coalesce("ratio", "unseen", F.lit(0.0))).alias("value"))
+    )
+    most = max(WORST_WORDS)
+    # A text's list holds no more than the words that stand in it.
+    repeated = F.expr(f"array_repeat(value, cast(least(times, {most}) as int))")
+    found = used.join(values, "word").groupBy("_text_row").agg(
+        (F.sum(F.col("value") * F.col("times")) / F.sum("times")).alias("mean"),
+        F.slice(F.sort_array(F.flatten(F.collect_list(repeated)), asc=False), 1, most).alias("worst"),
+    )
+    top = [F.aggregate(F.slice("worst", 1, k), F.lit(0.0), lambda a, b: a + b) / k for k in WORST_WORDS]
+    found = found.select("_text_row", F.array("mean", *top).alias("_features"))
+    none = F.array(*[F.lit(0.0)] * (1 + len(WORST_WORDS)))
+    joined = docs.drop(text).join(found, "_text_row", "left").drop("_text_row")
+    return joined.withColumn("_features", F.coalesce("_features", none))
 
 
 def probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -177,7 +230,8 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -
 
 
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, text: str = "text", calibration_texts: int = CALIBRATION_TEXTS
+    docs: DataFrame, labelled: DataFrame, text: str = "text", calibration_texts: int = CALIBRATION_TEXTS,
+    broadcast_grams: int = BROADCAST_GRAMS,
 ) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher for toxic) in place of ``text``.
 
@@ -187,26 +241,30 @@ def score_toxicity(
     that score ``docs`` then count all labelled texts. Every whole text is
     scored, and null or empty ones get the score of a text without evidence.
     Without any labels all scores are 0.5.
+
+    Models of up to ``broadcast_grams`` letter sequences go to each worker;
+    larger ones are joined with the words, with the same result.
     """
-    spark = docs.sparkSession
     known = labelled.filter(F.col("toxic").isNotNull())
     # Copies of a text fall on the same side.
     calibrate = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     held = known.filter(calibrate)
-    counts = {gram: (t, o) for gram, t, o in class_counts(known.filter(~calibrate)).toLocalIterator()}
-    model = spark.sparkContext.broadcast(log_ratios([(gram, *seen) for gram, seen in counts.items()]))
+    counts = stage(class_counts(known.filter(~calibrate)), "letter-counts")
     share = calibration_texts / max(1, held.select("toxic").count())
     chosen = held.select("text", "toxic")
     if share < 1:
         chosen = chosen.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = _scored(chosen, model, None, "text").collect()
+    rows = _features(chosen, stage(log_ratios(counts), "letter-ratios"), "text", broadcast_grams).collect()
     if rows:
-        weights = fit_weights(np.array([r["score"] for r in rows]), np.array([float(r["toxic"] == 1) for r in rows]))
+        weights = fit_weights(np.array([r["_features"] for r in rows]), np.array([float(r["toxic"] == 1) for r in rows]))
     else:
         weights = np.zeros(2 + len(WORST_WORDS))
     # Counts add up, so the texts counted before are not read again.
-    for gram, toxic, ordinary in class_counts(held).toLocalIterator():
-        before = counts.get(gram, (0, 0))
-        counts[gram] = (before[0] + toxic, before[1] + ordinary)
-    model = spark.sparkContext.broadcast(log_ratios([(gram, *seen) for gram, seen in counts.items()]))
-    return _scored(docs.drop("score"), model, weights.tolist(), text)
+    counts = counts.unionByName(class_counts(held)).groupBy("gram").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
+    )
+    ratios = stage(log_ratios(stage(counts, "letter-counts")), "letter-ratios")
+    scored = _features(docs.drop("score", "_features"), ratios, text, broadcast_grams)
+    evidence = sum((F.col("_features")[i] * float(w) for i, w in enumerate(weights[:-1])), F.lit(float(weights[-1])))
+    score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), evidence))))
+    return scored.withColumn("score", score).drop("_features")
