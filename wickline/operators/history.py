@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.epochs import MICROSECONDS, MILLIS_CEILING, MILLIS_FLOOR, epoch_to_timestamp
+from ..functions.epochs import MICROSECONDS, MILLIS_CEILING, MILLIS_FLOOR, epoch_of_either_unit, epoch_to_timestamp
 from ..functions.names import symbol_from_archive_name
 from ..schema import CANDLE_COLUMNS, DATA_FIELDS
 from .sequence import DEFAULT_BLOCK_ROWS, day_bucket, over_series
@@ -42,6 +42,21 @@ def history_candles(scanned: DataFrame, unit: str = MICROSECONDS) -> DataFrame:
     )
 
 
+def settled_candles(scanned: DataFrame) -> DataFrame:
+    """Distinct candles, epochs of either unit, without those that share their symbol and start time with another."""
+    distinct = (
+        scanned.where(F.col("symbol").isNotNull() & F.col("open_time").isNotNull())
+        .withColumns({name: epoch_of_either_unit(name) for name in ("open_time", "close_time")})
+        .select(*CANDLE_COLUMNS)
+        .distinct()
+    )
+    values = [F.first(name).alias(name) for name in CANDLE_COLUMNS[2:]]
+    return (
+        distinct.groupBy("symbol", "open_time").agg(F.count(F.lit(1)).alias("_candles"), *values)
+        .where("_candles = 1").drop("_candles")
+    )
+
+
 def flag_conflicts(candles: DataFrame) -> DataFrame:
     """Add ``conflict``: another candle of the symbol has the same start time.
 
