@@ -32,7 +32,7 @@ BATCH_CHARACTERS, BATCH_TEXTS = 700_000, 1_024
 #: Memory in MB for the words whose ids of the first tokenizer a worker remembers.
 REMEMBERED_MB = 40
 #: Tokens after which a long text goes on in a new place of the state vector.
-STRETCH = 4_096
+STRETCH = 256
 #: Pairs seen more often than once in so many links go to every executor, and there are no more of them than that.
 COMMON_PAIRS = 200_000
 
