@@ -114,6 +114,31 @@ def test_replayed_batch_adds_no_duplicates(spark, scratch, history):
     assert read_summary(spark, layout).count() == 1
 
 
+def test_carried_batch_is_read_once(spark, scratch, history):
+    from wickline.plans.history_jobs import history as history_candles
+    from wickline.sources.files import read_feed_csv
+    from wickline.streaming.alerts import AlertLayout, read_batches, seed_context, store_baseline_thresholds, SCORED_SCHEMA
+
+    feed = os.path.join(scratch, "feed")
+    for i in range(3):
+        _feed_file(feed, "BBB", 20 + i, 100, 110, 100, 110, 210, 189, i)
+    layout = AlertLayout(os.path.join(scratch, "out"))
+    candles = history_candles(spark, history)
+    store_baseline_thresholds(candles, layout.thresholds)
+    seed_context(layout, candles)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = read_feed_csv(spark, feed)
+    PumpAlertBatches(spark, layout.thresholds, layout, carry=True, score_all=True)(rows.mapInArrow(counted, rows.schema), 0)
+    assert read.value == 3
+    assert read_alerts(spark, layout).count() == read_batches(spark, layout.scored, SCORED_SCHEMA).count() == 3
+
+
 def test_stream_reads_the_candle_csv_sink_layout(spark, scratch, history):
     from wickline.sources.sinks import write_candles_csv
 
