@@ -8,7 +8,7 @@ import pytest
 from candles import MINUTE_US, START_US, flat_then_pump, raw_frame
 from wickline.plans.stream_jobs import run_pump_alerts
 from wickline.schema import CANDLE_FIELDS
-from wickline.streaming.alerts import PumpAlertBatches, read_alerts, read_summary
+from wickline.streaming.alerts import LISTING_TASKS, PumpAlertBatches, feed_stream, read_alerts, read_summary
 
 HEADER = ",".join(CANDLE_FIELDS) + "\n"
 
@@ -139,6 +139,17 @@ def test_carried_batch_is_read_once(spark, scratch, history):
     assert read_alerts(spark, layout).count() == read_batches(spark, layout.scored, SCORED_SCHEMA).count() == 3
 
 
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, scratch):
+    spark.conf.unset(LISTING_TASKS)
+    os.makedirs(os.path.join(scratch, "feed"))
+    feed_stream(spark, os.path.join(scratch, "feed"))
+    assert int(spark.conf.get(LISTING_TASKS)) == 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(LISTING_TASKS, 1)
+    feed_stream(spark, os.path.join(scratch, "feed"))
+    assert int(spark.conf.get(LISTING_TASKS)) == 1
+    spark.conf.unset(LISTING_TASKS)
+
+
 def test_stream_reads_the_candle_csv_sink_layout(spark, scratch, history):
     from wickline.sources.sinks import write_candles_csv
 
