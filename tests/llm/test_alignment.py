@@ -83,6 +83,33 @@ def test_lockstep_equals_one_text_at_a_time(monkeypatch, stretch):
     assert list(zip(i.tolist(), j.tolist(), cuts.tolist())) == expected
 
 
+@pytest.mark.parametrize("memory", [0, 60])
+@pytest.mark.parametrize("apart", [True, False])
+def test_words_are_aligned_as_in_whole_texts(sides, monkeypatch, memory, apart):
+    monkeypatch.setattr(alignment, "REMEMBERED_MB", memory)
+    monkeypatch.setattr(alignment, "_LONGEST_WORD", 9)
+    aligner = alignment.Aligner(tokenizer_file(FIRST), tokenizer_file(SECOND))
+    assert aligner._b.splits_words
+    aligner._b.splits_words = apart
+    odd = ["\n", "\nriver", " \nriver", "  \n river\n\nriver  ", "river \t river\n", "a\0b \0b b", "low ▁ line", "river\u3000 \u0308x\x1c y"]
+    for texts in (odd, _texts(), odd[::-1], [None]):
+        for text, found in zip(texts, aligner.align(texts), strict=True):
+            groups, links = _plain(sides, text)
+            assert found[2:5] == (len(groups), len(links), ";".join(groups))
+            pairs = Counter(a * sides[1].size + b for a, b in links)
+            assert dict(zip(found[5].tolist(), found[6].tolist())) == pairs
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    encoded = []
+    encode = alignment.PieceTokens.encode
+    monkeypatch.setattr(alignment.PieceTokens, "encode", lambda side, text: encoded.append(text) or encode(side, text))
+    aligner = alignment.Aligner(tokenizer_file(FIRST), tokenizer_file(SECOND))
+    for _ in range(3):
+        aligner.align(["a river runs by the river\nby night", "the night runs by"])
+    assert sorted(" ".join(encoded).split()) == ["a", "by", "by", "night", "river", "runs", "the"]
+
+
 @pytest.mark.parametrize("common", [1, 300, 200_000])
 def test_corpus_counts_equal_plain_ones(spark, sides, monkeypatch, common):
     monkeypatch.setattr(alignment, "COMMON_PAIRS", common)

@@ -10,12 +10,17 @@ All texts of a batch are merged in lockstep. A state vector holds each text's
 place in both lists of tokens. A step links the two tokens at each place and moves
 past the one that ends first, or past both, which closes a group. Texts that are
 through leave the vector.
+
+No token of either side goes on from a word into the white space behind it, so a group
+never does. Texts repeat most of their words. A worker therefore remembers how words
+were aligned, and of each text merges only the words that are new to it.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -25,12 +30,14 @@ from pyspark.sql import types as T
 
 from ..plans.workspace import stage
 from .batches import slices
-from .tokens import encoder
 
 #: Characters and texts that are aligned together.
 BATCH_CHARACTERS, BATCH_TEXTS = 700_000, 1_024
-#: Memory in MB for the words whose ids of the first tokenizer a worker remembers.
-REMEMBERED_MB = 40
+#: Memory in MB for the aligned words that a worker learns before it forgets those not met since it last
+#: forgot some. Up to twice as much is held, as older words stay until then.
+REMEMBERED_MB = 60
+#: About what a remembered word takes: so many bytes, and more for each of its characters. Longer ones are not kept.
+_WORD_BYTES, _CHARACTER_BYTES, _LONGEST_WORD = 330, 6, 200
 #: Tokens after which a long text goes on in a new place of the state vector.
 STRETCH = 256
 #: Pairs seen more often than once in so many links go to every executor, and there are no more of them than that.
@@ -39,15 +46,35 @@ COMMON_PAIRS = 200_000
 #: Long texts are encoded in parts; no token goes over a single space from one word into the next.
 _PART_CHARACTERS = 500_000
 _WORD_START = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
+#: Where white space starts behind a word, and white space that is more than one space or line feed.
+_WORD_END = re.compile(r"(?<=[^\s▁])(?=[ \n])")
+_WIDE_SPACE = re.compile(r"[\s▁][ \n]")
+#: Marks of a link: it is the first one of its token of either side, or the last one of its group.
+_NEW_A, _NEW_B, _CUT = 1 << 60, 1 << 61, 1 << 62
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts, without the spaces between them."""
+    start = 0
+    while len(text) - start > _PART_CHARACTERS:
+        border = _WORD_START.search(text, start + _PART_CHARACTERS)
+        if border is None:
+            break
+        yield text[start:border.start()]
+        start = border.end()
+    yield text[start:] if start else text
 
 
 class ByteTokens:
     """The first tokenizer: byte-level BPE from a file of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
-        vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+        self._model = Tokenizer.from_file(path)
+        self._model.encode_special_tokens = True
+        vocabulary = self._model.get_vocab(with_added_tokens=True)
         # Printable Latin letters stand for their own bytes, and letters beyond them for the other bytes in order.
         alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
         letters = {letter: ord(letter) for letter in alphabet if ord(letter) < 256}
@@ -57,10 +84,12 @@ class ByteTokens:
         self.bytes = [b""] * self.size
         for token, number in vocabulary.items():
             self.bytes[number] = bytes(letters[letter] for letter in token if letter in letters)
-        self._encode = encoder(path, "leading", REMEMBERED_MB).encode
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self._encode([" " + text])[0], "<u4").astype(np.int64)
+        encode = self._model.encode_batch_fast
+        return np.concatenate([
+            np.array(encode([" " + part], add_special_tokens=False)[0].ids, np.int64) for part in _parts(text)
+        ])
 
 
 class PieceTokens:
@@ -75,17 +104,14 @@ class PieceTokens:
             bytes([int(piece[3:5], 16)]) if self._model.is_byte(number) else piece.replace("▁", " ").encode()
             for number, piece in enumerate(map(self._model.id_to_piece, range(self.size)))
         ]
+        # Words are encoded alike in all texts if no token goes on behind them. Only a BPE's scores are ranks; other
+        # models weigh whole texts.
+        self.splits_words = not any(re.search(rb"\S[ \n]", token) for token in self.bytes) and all(
+            self._model.get_score(number).is_integer() for number in range(self.size)
+        )
 
     def encode(self, text: str) -> np.ndarray:
-        found, start = [], 0
-        while len(text) - start > _PART_CHARACTERS:
-            border = _WORD_START.search(text, start + _PART_CHARACTERS)
-            if border is None:
-                break
-            found.append(np.array(self._model.encode(text[start:border.start()], num_threads=1), np.int64))
-            start = border.end()
-        found.append(np.array(self._model.encode(text[start:] if start else text, num_threads=1), np.int64))
-        return np.concatenate(found)
+        return np.concatenate([np.array(self._model.encode(part, num_threads=1), np.int64) for part in _parts(text)])
 
 
 def _stretches(a: np.ndarray, b: np.ndarray, first_a: int, first_b: int) -> Iterator[tuple[int, int, int]]:
@@ -133,18 +159,38 @@ def merge_lockstep(ends: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarra
     return i, places - i, cuts[places]
 
 
+def _words(text: str) -> list[str]:
+    """A text's words, each with the white space before it. A single space is left out, also that before the text."""
+    if not _WIDE_SPACE.search(" " + text[:1]) and not _WIDE_SPACE.search(text):
+        return text.replace("\n", " \n").split(" ")
+    words = _WORD_END.split(" " + text)
+    return [word[1:] if word[0] == " " and word[1:2] not in (" ", "\n") else word for word in words]
+
+
+def _spaced(word: str) -> str:
+    """A word of :func:`_words` as it stands in the text."""
+    return word if word[:1] in (" ", "\n") else " " + word
+
+
+def _memory(words: Collection[str]) -> int:
+    """About how many bytes it takes to remember the words."""
+    return _WORD_BYTES * len(words) + _CHARACTER_BYTES * sum(len(word) for word in words if len(word) <= _LONGEST_WORD)
+
+
 class Aligner:
-    """Aligns texts of a batch; made once in each worker."""
+    """Aligns texts of a batch; made once in each worker, and remembers words between batches."""
 
     def __init__(self, first: str, second: str):
         self._a, self._b = ByteTokens(first), PieceTokens(second)
         self._lengths = [np.array([len(token) for token in side.bytes]) for side in (self._a, self._b)]
         # Every token as text, with a comma or, at the end of its group, the sign that follows there.
         self._written = [f"{n}{sign}" for side, end in ((self._a, "|"), (self._b, ";")) for n in range(side.size) for sign in (",", end)]
+        # Groups as text and links of each word.
+        self._known: dict[str, tuple[str, bytes]] = {}
+        self._older: dict[str, tuple[str, bytes]] = {}
+        self._room = REMEMBERED_MB << 20
 
-    def _tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        if not text:
-            return None
+    def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         whole = (" " + text).encode("utf-8", "surrogatepass")
         found = []
         for side in (self._a, self._b):
@@ -154,19 +200,11 @@ class Aligner:
             found.append(ids)
         return found[0], found[1]
 
-    def align(self, texts: list[str | None]) -> list[tuple]:
-        """For each text the number of tokens on either side, of groups and of links, the groups, and linked pairs.
-
-        Pairs are numbers, ``first id * size of the second vocabulary + second id``, with how often each is linked.
-        """
-        tokens = [self._tokens(text) for text in texts]
-        there = [pair for pair in tokens if pair is not None]
-        if not there:
-            return [(0, 0, 0, 0, "", [], [])] * len(texts)
-        i, j, cuts = merge_lockstep([
-            tuple(np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, pair)) for pair in there
-        ])
-        a, b = (np.concatenate([pair[side] for pair in there]) for side in (0, 1))
+    def _merge(self, tokens: list[tuple[np.ndarray, np.ndarray]], borders: np.ndarray) -> Iterator[tuple[str, bytes]]:
+        """Groups and links of each word, from the tokens of texts and the bytes at which words end, through all texts."""
+        ends = [tuple(np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, pair)) for pair in tokens]
+        i, j, cuts = merge_lockstep(ends)
+        a, b = (np.concatenate([pair[side] for pair in tokens]) for side in (0, 1))
         # Groups are written with the first side's tokens before the second's.
         group = np.concatenate([[0], np.cumsum(cuts)[:-1]])
         last_a, last_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
@@ -177,30 +215,78 @@ class Aligner:
         written = np.empty(len(a) + len(b), np.int64)
         written[np.arange(len(a)) + np.concatenate([[0], ends_b])[group_a]] = 2 * a + last_a
         written[np.arange(len(b)) + ends_a[group_b]] = 2 * (self._a.size + b) + last_b
-        first_a = np.cumsum([0] + [len(pair[0]) for pair in there])
-        first_b = np.cumsum([0] + [len(pair[1]) for pair in there])
-        first_link = np.searchsorted(i, first_a)
-        # Pairs of all texts are counted at once, apart by the number of the text.
-        text = np.repeat(np.arange(len(there)), np.diff(first_link))
-        sizes = self._a.size * self._b.size
-        pairs, times = np.unique(text * sizes + a[i] * self._b.size + b[j], return_counts=True)
-        first_pair = np.searchsorted(pairs, np.arange(len(there) + 1) * sizes)
-        pairs %= sizes
-        found, place = [], 0
-        for pair in tokens:
+        signs = list(map(self._written.__getitem__, written.tolist()))
+        links = a[i] * self._b.size + b[j] + cuts * _CUT
+        links += np.diff(i, prepend=-1).astype(bool) * _NEW_A + np.diff(j, prepend=-1).astype(bool) * _NEW_B
+        last = [np.searchsorted(np.cumsum(lengths[ids]), borders) + 1 for lengths, ids in zip(self._lengths, (a, b))]
+        start_sign = start_link = 0
+        for sign, link in zip((last[0] + last[1]).tolist(), np.searchsorted(i, last[0]).tolist()):
+            yield "".join(signs[start_sign:sign])[:-1], links[start_link:link].tobytes()
+            start_sign, start_link = sign, link
+
+    def _learn(self, texts: list[list[str] | None]) -> list[str]:
+        """Make all words of the texts known, and return those too long to be remembered.
+
+        A text that one of the tokenizers changes becomes None in the list.
+        """
+        if self._room < 0:
+            self._older, self._known, self._room = self._known, {}, REMEMBERED_MB << 20
+        known, older = self._known, self._older
+        new, tokens, sizes = set(), [], []
+        for n, words in enumerate(texts):
+            unmet = set(words or ()).difference(known).difference(new)
+            met = unmet & older.keys()
+            known.update((word, older[word]) for word in met)
+            self._room -= _memory(met)
+            unmet -= met
+            if not unmet:
+                continue
+            # White space at the end of a text is its last word, and stays at the end. Words after line feeds come late,
+            # since both tokenizers put a space before the first word.
+            unmet = [*sorted(unmet.difference(words[-1:]), reverse=True), *unmet.intersection(words[-1:])]
+            spaced = list(map(_spaced, unmet))
+            if spaced[0][0] != " ":
+                unmet.insert(0, "a")
+                spaced.insert(0, " a")
+            pair = self._tokens("".join(spaced)[1:])
             if pair is None:
-                found.append((0, 0, 0, 0, "", [], []))
+                texts[n] = None
                 continue
-            links = slice(first_link[place], first_link[place + 1])
-            own = slice(first_pair[place], first_pair[place + 1])
-            codes = written[first_a[place] + first_b[place]:first_a[place + 1] + first_b[place + 1]]
-            groups = "".join(map(self._written.__getitem__, codes.tolist()))[:-1]
-            found.append((
-                len(pair[0]), len(pair[1]), int(cuts[links].sum()), int(links.stop - links.start), groups,
-                pairs[own], times[own],
-            ))
-            place += 1
-        return found
+            new.update(unmet)
+            tokens.append(pair)
+            sizes += [(word, len(whole.encode("utf-8", "surrogatepass"))) for word, whole in zip(unmet, spaced)]
+        if tokens:
+            words, lengths = zip(*sizes)
+            known.update(zip(words, self._merge(tokens, np.cumsum(lengths))))
+            self._room -= _memory(new)
+        return [word for word in new if len(word) > _LONGEST_WORD]
+
+    def align(self, texts: list[str | None]) -> list[tuple]:
+        """For each text the number of tokens on either side, of groups and of links, the groups, and linked pairs.
+
+        Pairs are numbers, ``first id * size of the second vocabulary + second id``, with how often each is linked.
+        """
+        split = _words if self._b.splits_words else lambda text: [text if text[0] not in " \n" else " " + text]
+        words = [split(text) if text else None for text in texts]
+        long = self._learn(words)
+        groups, linked = [], []
+        for some in words:
+            written, links = zip(*map(self._known.__getitem__, some)) if some else ((), ())
+            groups.append(";".join(written))
+            linked.append(b"".join(links))
+        for word in long:
+            del self._known[word]
+        n_links = np.array([len(links) // 8 for links in linked])
+        links = np.frombuffer(b"".join(linked), np.int64)
+        # Links of all texts are counted at once, apart by the number of the text.
+        text = np.repeat(np.arange(len(texts)), n_links)
+        marked = [np.bincount(text[links & mark != 0], minlength=len(texts)).tolist() for mark in (_NEW_A, _NEW_B, _CUT)]
+        sizes = self._a.size * self._b.size
+        pairs, times = np.unique(text * sizes + (links & (_NEW_A - 1)), return_counts=True)
+        first = np.searchsorted(pairs, np.arange(len(texts) + 1) * sizes).tolist()
+        pairs %= sizes
+        own = [slice(*borders) for borders in zip(first, first[1:])]
+        return list(zip(*marked, n_links.tolist(), groups, (pairs[part] for part in own), (times[part] for part in own)))
 
 
 def _batches(batches) -> Iterator[tuple]:
