@@ -150,6 +150,26 @@ def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, scratch):
     spark.conf.unset(LISTING_TASKS)
 
 
+def test_list_of_read_files_is_not_rewritten_every_ten_batches(spark, scratch):
+    feed, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
+    for i in range(12):
+        _feed_file(feed, "BBB", 20 + i, 100, 100, 100, 100, 10, 5, i)
+    stream = feed_stream(spark, feed, 1).writeStream.foreachBatch(lambda batch, batch_id: None)
+    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    logged = {name for name in os.listdir(os.path.join(checkpoint, "sources", "0")) if not name.startswith(".")}
+    assert logged == {str(i) for i in range(12)}
+
+
+def test_batches_do_not_read_the_stored_thresholds_again(spark, scratch):
+    from wickline.streaming.alerts import AlertLayout
+
+    stored = os.path.join(scratch, "thresholds")
+    spark.createDataFrame([("BBB", 0.0, 10.0)], "symbol string, returns_threshold double, volume_threshold double").write.parquet(stored)
+    thresholds = PumpAlertBatches(spark, stored, AlertLayout(os.path.join(scratch, "out"))).thresholds
+    assert thresholds.inputFiles() == []
+    assert [tuple(row) for row in thresholds.collect()] == [("BBB", 0.0, 10.0)]
+
+
 def test_stream_reads_the_candle_csv_sink_layout(spark, scratch, history):
     from wickline.sources.sinks import write_candles_csv
 
